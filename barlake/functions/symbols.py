@@ -27,3 +27,9 @@ def symbol_from_file_name(name: Column | str) -> Column:
     c = F.col(name) if isinstance(name, str) else name
     stem = F.regexp_replace(c, r"\.csv$", "")
     return F.replace(stem, F.lit("_minute"), F.lit(""))
+
+# Outer Unicode white space as an RE2 pattern, for the SQL statements of lookups.
+OUTER_WS_SQL_PATTERN = (
+    r"^[\t\n\x0B\f\r \x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+    r"|[\t\n\x0B\f\r \x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$"
+)

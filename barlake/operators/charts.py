@@ -78,3 +78,14 @@ def page_chart(
     """The dashboard chart: dashboard page `page` of one symbol, thinned to chart points."""
     rows = numbered_page(bars, symbol, start, end, page, total_limit)
     return thin_page(rows, max_points)
+
+
+# SQL statement of what `chart_series` returns, over a `minute_bars` view.
+CHART_SERIES_SQL = """
+SELECT symbol, i, coalesce(strftime(date, '%Y.%m.%d %H:%M:%S'), '') AS label, close FROM (
+  SELECT symbol, date, close,
+         row_number() OVER (PARTITION BY symbol ORDER BY $order) - 1 AS i,
+         count(*) OVER (PARTITION BY symbol) AS n
+  FROM minute_bars)
+WHERE i % (CASE WHEN n > 800 THEN CAST(ceil(n / 800) AS BIGINT) ELSE 1 END) = 0
+"""

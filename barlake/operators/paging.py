@@ -186,3 +186,68 @@ def queryable_rows(bars: DataFrame, start=None, end=None) -> DataFrame:
             "max_limit"
         ),
     )
+
+
+# SQL statements of what the page queries return, over a `minute_bars` view.
+# Placeholders: $order (bar order), $symbol (normalised, quoted), $start, $end
+# (DATE literals), $offset, $limit, $total_limit, $cap.
+STOCK_PAGE_SQL = """
+SELECT rank, date, open, high, low, close, volume FROM (
+  SELECT row_number() OVER (ORDER BY $order) AS rank, *
+  FROM minute_bars
+  WHERE symbol = $symbol AND date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP))
+WHERE rank > $offset AND rank <= $offset + $limit
+"""
+
+WHOLE_DAY_PAGE_SQL = """
+SELECT rank, date, open, high, low, close, volume FROM (
+  SELECT row_number() OVER (ORDER BY $order) AS rank, *
+  FROM minute_bars
+  WHERE symbol = $symbol AND date >= CAST($start AS TIMESTAMP)
+    AND date < CAST($end AS TIMESTAMP) + INTERVAL 1 DAY)
+WHERE rank > $offset AND rank <= $offset + $limit
+"""
+
+PAGES_OF_ALL_SYMBOLS_SQL = """
+SELECT symbol, rank, date, open, high, low, close, volume FROM (
+  SELECT row_number() OVER (PARTITION BY symbol ORDER BY $order) AS rank, *
+  FROM minute_bars
+  WHERE date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP))
+WHERE rank > $offset AND rank <= $offset + $limit
+"""
+
+NUMBERED_PAGE_SQL = """
+SELECT rank, CAST($page AS INTEGER) AS page, date, open, high, low, close, volume FROM (
+  SELECT row_number() OVER (ORDER BY $order) AS rank, *
+  FROM minute_bars
+  WHERE symbol = $symbol AND date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP))
+WHERE rank > ($page - 1) * 5000 AND rank <= ($page - 1) * 5000 + least(5000, $cap - ($page - 1) * 5000)
+"""
+
+PAGE_WALK_SQL = """
+SELECT rank, CAST((rank - 1) // 5000 + 1 AS INTEGER) AS page, date, open, high, low, close, volume FROM (
+  SELECT row_number() OVER (ORDER BY $order) AS rank, *
+  FROM minute_bars
+  WHERE symbol = $symbol AND date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP))
+WHERE rank <= $cap
+"""
+
+PAGE_PLAN_SQL = """
+WITH n AS (
+  SELECT symbol, least($total_limit, count(*)) AS total_rows
+  FROM minute_bars
+  WHERE date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP)
+  GROUP BY symbol),
+p AS (SELECT symbol, total_rows, CAST(greatest(1, ceil(total_rows / 5000)) AS INTEGER) AS total_pages FROM n)
+SELECT symbol, CAST(page AS INTEGER) AS page, CAST(total_rows AS BIGINT) AS total_rows, total_pages,
+       CAST((page - 1) * 5000 + 1 AS BIGINT) AS first_row,
+       CAST(least(page * 5000, total_rows) AS BIGINT) AS last_row
+FROM p, range(1, total_pages + 1) AS r(page)
+"""
+
+QUERYABLE_ROWS_SQL = """
+SELECT symbol, count(*) AS row_count, CAST(least(2000000, greatest(1, count(*))) AS BIGINT) AS max_limit
+FROM minute_bars
+WHERE date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP)
+GROUP BY symbol
+"""

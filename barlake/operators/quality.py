@@ -56,3 +56,46 @@ def unreachable_symbols(bars: DataFrame) -> DataFrame:
     return odd.join(stored, "reachable_as", "left").select(
         "symbol", "reachable_as", "rows", F.coalesce(F.col("shadowed"), F.lit(False)).alias("shadowed")
     )
+
+
+# SQL statements of what the row views and reports return, over a `minute_bars` view.
+OHLCV_PROJECTION_SQL = "SELECT date, open, high, low, close, volume FROM minute_bars"
+
+SYMBOL_FILTER_SQL = "SELECT * FROM minute_bars WHERE symbol = $symbol"
+
+DATE_FILTER_SQL = """
+SELECT * FROM minute_bars
+WHERE date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP)
+"""
+
+LABELLED_BARS_SQL = """
+SELECT *, coalesce(strftime(date, '%Y-%m-%d'), '') AS day,
+       coalesce(strftime(date, '%Y.%m.%d %H:%M:%S'), '') AS label
+FROM minute_bars
+"""
+
+ROW_CONTRACT_SQL = """
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN date IS NULL THEN 'date' END, CASE WHEN open IS NULL THEN 'open' END,
+    CASE WHEN high IS NULL THEN 'high' END, CASE WHEN low IS NULL THEN 'low' END,
+    CASE WHEN close IS NULL THEN 'close' END, CASE WHEN volume IS NULL THEN 'volume' END],
+    lambda x: x IS NOT NULL) AS violations
+  FROM minute_bars)
+WHERE len(violations) > 0
+"""
+
+DUPLICATE_BARS_SQL = """
+SELECT symbol, date, count(*) AS copies,
+       count(DISTINCT struct_pack(o := open, h := high, l := low, c := close, v := volume)) AS versions
+FROM minute_bars WHERE date IS NOT NULL
+GROUP BY symbol, date HAVING count(*) >= 2
+"""
+
+UNREACHABLE_SYMBOLS_SQL = """
+WITH s AS (SELECT symbol, count(*) AS rows FROM minute_bars GROUP BY symbol),
+n AS (SELECT symbol, upper(regexp_replace(symbol, '$ws_re', '', 'g')) AS reachable_as, rows FROM s)
+SELECT n.symbol, n.reachable_as, n.rows, (s.symbol IS NOT NULL) AS shadowed
+FROM n LEFT JOIN s ON s.symbol = n.reachable_as
+WHERE n.reachable_as <> n.symbol
+"""

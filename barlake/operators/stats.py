@@ -105,3 +105,43 @@ def approx_dataset_profile(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
 def preview(bars: DataFrame, n: int = 5) -> DataFrame:
     """The first `n` bars by symbol, then bar order: a fixed, checkable preview."""
     return bars.select(*BAR_COLUMNS).orderBy(F.col("symbol").asc_nulls_last(), *bar_order()).limit(n)
+
+
+# SQL statements of what the summaries return, over a `minute_bars` view.
+SYMBOL_STATS_SQL = """
+SELECT $symbol AS symbol, min(date) AS min_date, max(date) AS max_date, count(*) AS row_count,
+       min(low) AS min_price, max(high) AS max_price
+FROM minute_bars
+WHERE symbol = $symbol AND date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP)
+HAVING count(*) > 0
+"""
+
+ALL_SYMBOL_STATS_SQL = """
+SELECT symbol, min(date) AS min_date, max(date) AS max_date, count(*) AS row_count,
+       min(low) AS min_price, max(high) AS max_price
+FROM minute_bars
+WHERE date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP)
+GROUP BY symbol
+"""
+
+SYMBOL_CATALOG_SQL = """
+SELECT symbol, min(date) AS min_date, max(date) AS max_date, count(*) AS row_count,
+       min(low) AS min_price, max(high) AS max_price
+FROM minute_bars GROUP BY symbol
+"""
+
+LIST_SYMBOLS_SQL = """
+SELECT row_number() OVER (ORDER BY symbol) AS pos, symbol, count(*) OVER () AS count
+FROM (SELECT DISTINCT symbol FROM minute_bars)
+"""
+
+GLOBAL_DATE_RANGE_SQL = "SELECT min(date) AS min_date, max(date) AS max_date FROM minute_bars"
+
+DATASET_PROFILE_SQL = (
+    "SELECT count(*) AS row_count, count(DISTINCT symbol) AS symbol_count FROM minute_bars"
+)
+
+PREVIEW_SQL = """
+SELECT date, open, high, low, close, volume, symbol FROM minute_bars
+ORDER BY symbol ASC NULLS LAST, $order LIMIT 5
+"""

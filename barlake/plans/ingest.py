@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barlake.schema import BAR_COLUMNS, BAR_VALUES, HeaderMismatch
 from barlake.sources.landing import (
+    TYPED_LINES_SQL_CTE,
     _small,
     bar_cells,
     bar_files,
@@ -232,3 +233,95 @@ def csv_infer_scan(files: DataFrame, lines: DataFrame, delivery: str) -> DataFra
         F.when(t == "double", text.try_cast("double")).alias("value_double"),
         F.when(t == "timestamp_ntz", parse_time(text)).alias("value_time"),
     )
+
+
+# SQL statements of what the ingest jobs return, over `minute_bars`,
+# `landing_files` and `landing_lines` views, built on the typed-lines CTEs.
+
+_OUTCOMES_CTE = """,
+pf AS (SELECT file_id, count(*) AS rc, count_if(bad) AS br FROM tb GROUP BY file_id),
+oc AS (
+  SELECT hm.file_id, hm.delivery, hm.path, hm.symbol, CAST(coalesce(pf.rc, 0) AS BIGINT) AS row_count,
+         CAST(coalesce(pf.br, 0) AS BIGINT) AS bad_rows, CAST(hm.missing_columns AS INTEGER) AS missing_columns,
+         CASE WHEN coalesce(pf.rc, 0) = 0 THEN 'empty'
+              WHEN hm.missing_columns > 0 OR coalesce(pf.br, 0) > 0 THEN 'failed' ELSE 'ok' END AS status
+  FROM hm LEFT JOIN pf USING (file_id)),
+ok_rows AS (SELECT tb.* FROM tb JOIN oc USING (file_id) WHERE oc.status = 'ok')
+"""
+
+OUTCOMES_SQL_CTE = TYPED_LINES_SQL_CTE + _OUTCOMES_CTE
+
+ISOLATED_INGEST_SQL = (
+    "WITH " + OUTCOMES_SQL_CTE + "SELECT date, open, high, low, close, volume, symbol FROM ok_rows"
+)
+
+INGEST_REPORT_SQL = (
+    "WITH "
+    + OUTCOMES_SQL_CTE
+    + """
+SELECT path, symbol, row_count, bad_rows, missing_columns, status, status = 'ok' AS success FROM oc
+UNION ALL
+SELECT NULL, NULL, CAST(coalesce(sum(row_count), 0) AS BIGINT), CAST(coalesce(sum(bad_rows), 0) AS BIGINT),
+       NULL, NULL, count_if(status = 'failed') = 0 FROM oc
+"""
+)
+
+ALL_DELIVERIES_REPORT_SQL = (
+    "WITH "
+    + OUTCOMES_SQL_CTE
+    + """
+SELECT delivery, path, symbol, row_count, bad_rows, missing_columns, status, status = 'ok' AS success FROM oc
+"""
+)
+
+LOAD_PROFILE_SQL = (
+    "WITH " + OUTCOMES_SQL_CTE + "SELECT count(*) AS row_count, count(DISTINCT symbol) AS symbol_count FROM tb"
+)
+
+SYMBOL_COLLISIONS_SQL = (
+    "WITH "
+    + TYPED_LINES_SQL_CTE
+    + """
+SELECT delivery, symbol, count(*) AS file_count, list_sort(list(path)) AS paths
+FROM bf GROUP BY delivery, symbol HAVING count(*) >= 2
+"""
+)
+
+DELIVERY_PLAN_SQL = (
+    "WITH "
+    + OUTCOMES_SQL_CTE
+    + """,
+b AS (SELECT symbol, count(*) AS rows_before FROM minute_bars GROUP BY symbol),
+d AS (SELECT symbol, sum(CASE WHEN status = 'ok' THEN row_count END) AS new_rows FROM oc GROUP BY symbol)
+SELECT coalesce(b.symbol, d.symbol) AS symbol,
+       CASE WHEN d.new_rows IS NOT NULL THEN 'replace' ELSE 'keep' END AS action,
+       CAST(coalesce(b.rows_before, 0) AS BIGINT) AS rows_before,
+       CAST(CASE WHEN d.new_rows IS NOT NULL THEN d.new_rows ELSE coalesce(b.rows_before, 0) END AS BIGINT) AS rows_after
+FROM b FULL JOIN d ON b.symbol = d.symbol
+"""
+)
+
+# The store after applying one delivery: delivered symbols take their usable rows.
+STORE_AFTER_DELIVERY_SQL = (
+    "WITH "
+    + OUTCOMES_SQL_CTE
+    + """
+SELECT date, open, high, low, close, volume, symbol FROM ok_rows
+UNION ALL
+SELECT date, open, high, low, close, volume, symbol FROM minute_bars
+WHERE symbol NOT IN (SELECT symbol FROM ok_rows)
+"""
+)
+
+# The store after applying every delivery in name order.
+STORE_AFTER_ALL_DELIVERIES_SQL = (
+    "WITH "
+    + OUTCOMES_SQL_CTE
+    + """,
+win AS (SELECT symbol, max(delivery) AS delivery FROM oc WHERE status = 'ok' GROUP BY symbol)
+SELECT date, open, high, low, close, volume, symbol FROM ok_rows JOIN win USING (symbol, delivery)
+UNION ALL
+SELECT date, open, high, low, close, volume, symbol FROM minute_bars
+WHERE symbol NOT IN (SELECT symbol FROM win)
+"""
+)

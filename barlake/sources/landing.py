@@ -155,3 +155,86 @@ def typed_bars(files: DataFrame, lines: DataFrame, delivery: str | None = None)
 def text_cells(files: DataFrame, lines: DataFrame, delivery: str) -> DataFrame:
     """Text cells of every data line of a delivery's bar files: path, line_no and six cells."""
     return bar_cells(files, lines, delivery).select("path", "line_no", *BAR_VALUES)
+
+
+# SQL statement of the typed data lines of bar files, over `landing_files` and
+# `landing_lines` views. It defines the CTEs bf (bar files), hm (headers and
+# column positions), tc (text cells) and ty (typed cells with `bad`).
+# $delivery_filter restricts the deliveries, e.g. TRUE for all of them.
+_CELL = "CASE WHEN p_{c} > 0 AND p_{c} <= len(cells) THEN regexp_replace(cells[p_{c}], '^\"(.*)\"$$', '\\1') END AS c_{c}"
+_DECIMAL = "regexp_full_match(c_{c}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)')"
+_TIME = "regexp_full_match(c_date, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}([+-]\\d{2}:\\d{2})?')"
+
+TYPED_LINES_SQL_CTE = (
+    """
+bf AS (
+  SELECT file_id, delivery, path, name, size_bytes,
+         replace(regexp_replace(name, '\\.csv$$', ''), '_minute', '') AS symbol
+  FROM landing_files
+  WHERE path = delivery || '/' || name AND ends_with(name, '_minute.csv')
+    AND NOT starts_with(name, '_') AND NOT starts_with(name, '.') AND ($delivery_filter)),
+hd AS (
+  SELECT bf.*, h.hdr FROM bf LEFT JOIN (
+    SELECT file_id, list_transform(string_split(regexp_replace(text, '\\r$$', ''), ','),
+                                   lambda c: lower(regexp_replace(c, '^"(.*)"$$', '\\1'))) AS hdr
+    FROM landing_lines WHERE line_no = 1) h USING (file_id)),
+hp AS (
+  SELECT *, coalesce(len(hdr), 0) AS n_fields, """
+    + ", ".join(f"coalesce(list_position(hdr, '{c}'), 0) AS p_{c}" for c in BAR_VALUES)
+    + """ FROM hd),
+hm AS (SELECT *, """
+    + " + ".join(f"CAST(p_{c} = 0 AS INTEGER)" for c in BAR_VALUES)
+    + """ AS missing_columns FROM hp),
+cl AS (
+  SELECT hm.*, l.line_no, string_split(regexp_replace(l.text, '\\r$$', ''), ',') AS cells
+  FROM hm JOIN landing_lines l ON l.file_id = hm.file_id AND l.line_no >= 2),
+tc AS (
+  SELECT file_id, delivery, path, symbol, line_no, n_fields, len(cells) AS row_fields, missing_columns, """
+    + ", ".join(_CELL.format(c=c) for c in BAR_VALUES)
+    + """ FROM cl),
+ty AS (
+  SELECT file_id, delivery, path, symbol, line_no, n_fields, row_fields, missing_columns,
+         CASE WHEN """
+    + _TIME
+    + """ THEN TRY_CAST(replace(substr(c_date, 1, 19), 'T', ' ') AS TIMESTAMP) END AS date, """
+    + ", ".join(
+        f"CASE WHEN {_DECIMAL.format(c=c)} THEN TRY_CAST(c_{c} AS DOUBLE) END AS {c}"
+        for c in ["open", "high", "low", "close"]
+    )
+    + ", CASE WHEN "
+    + _DECIMAL.format(c="volume")
+    + """ THEN TRY_CAST(trunc(TRY_CAST(c_volume AS DECIMAL(38, 10))) AS BIGINT) END AS volume,
+         c_date, c_open, c_high, c_low, c_close, c_volume
+  FROM tc),
+tb AS (
+  SELECT *, row_fields <> n_fields """
+    + "".join(f" OR (c_{c} <> '' AND {c} IS NULL)" for c in BAR_VALUES)
+    + """ AS bad FROM ty)
+"""
+)
+
+LANDING_SELECTION_SQL = """
+SELECT path, name, size_bytes,
+       CASE WHEN path <> delivery || '/' || name THEN 'nested'
+            WHEN starts_with(name, '_') OR starts_with(name, '.') THEN 'hidden'
+            WHEN NOT ends_with(name, '_minute.csv') THEN 'not_minute_csv'
+            WHEN size_bytes = 0 THEN 'empty' ELSE 'selected' END AS reason
+FROM landing_files WHERE starts_with(path, $delivery || '/')
+"""
+
+CSV_SCAN_SQL = (
+    "WITH "
+    + TYPED_LINES_SQL_CTE
+    + """
+SELECT path, line_no, c_date AS date, c_open AS open, c_high AS high, c_low AS low,
+       c_close AS close, c_volume AS volume FROM tb
+"""
+)
+
+TYPED_BARS_SQL = (
+    "WITH "
+    + TYPED_LINES_SQL_CTE
+    + "SELECT path, line_no, date, open, high, low, close, volume, symbol, bad FROM tb"
+)
+
+SYMBOL_FROM_FILENAME_SQL = "WITH " + TYPED_LINES_SQL_CTE + "SELECT path, name, symbol FROM bf"
