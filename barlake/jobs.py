@@ -14,11 +14,13 @@ checkpoint folder (see `barlake.workspace`).
 from __future__ import annotations
 
 import datetime as dt
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.symbols import normalise_symbol_text
+from barlake.functions.ordering import BAR_ORDER_SQL
+from barlake.functions.symbols import OUTER_WS_SQL_PATTERN, normalise_symbol_text
 from barlake.operators import charts, documents, paging, quality, requests, stats
 from barlake.plans import ingest, store_jobs
 from barlake.schema import BAR_VALUES
@@ -353,3 +355,29 @@ def full_rebuild(spark, folder):
 
 def normalised_example_symbol() -> str:
     return normalise_symbol_text(SYMBOL)
+
+
+def statement(sql: str, **overrides) -> str:
+    """Fill a SQL statement's placeholders with the parameters these jobs use.
+
+    The statements (constants beside each query's code) state what a job
+    returns, for DuckDB or any engine with views named after the tables.
+    """
+    symbol = normalised_example_symbol().replace("'", "''")
+    first = "(SELECT min(delivery) FROM landing_files)"
+    params = {
+        "order": BAR_ORDER_SQL,
+        "ws_re": OUTER_WS_SQL_PATTERN,
+        "symbol": f"'{symbol}'",
+        "start": f"DATE '{START.isoformat()}'",
+        "end": f"DATE '{END.isoformat()}'",
+        "limit": LIMIT,
+        "offset": OFFSET,
+        "page": PAGE,
+        "cap": TOTAL_LIMIT,
+        "total_limit": TOTAL_LIMIT,
+        "delivery": first,
+        "delivery_filter": f"delivery = {first}",
+    }
+    params.update(overrides)
+    return Template(sql).safe_substitute(params)

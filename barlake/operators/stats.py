@@ -18,13 +18,15 @@ from barlake.functions.symbols import normalise_symbol_text
 from barlake.schema import BAR_COLUMNS
 from barlake.sources.store import symbol_rows
 
-STAT_COLUMNS = [
-    F.min("date").alias("min_date"),
-    F.max("date").alias("max_date"),
-    F.count(F.lit(1)).alias("row_count"),
-    F.min("low").alias("min_price"),
-    F.max("high").alias("max_price"),
-]
+def stat_columns() -> list:
+    """first and last non-null time, row count, lowest low and highest high."""
+    return [
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("low").alias("min_price"),
+        F.max("high").alias("max_price"),
+    ]
 
 
 def symbol_stats(
@@ -37,7 +39,7 @@ def symbol_stats(
     max_price the highest high.
     """
     rows = filter_bounds(symbol_rows(bars, symbol), start, end)
-    agg = rows.agg(*STAT_COLUMNS)
+    agg = rows.agg(*stat_columns())
     return agg.where(F.col("row_count") > 0).select(
         F.lit(normalise_symbol_text(symbol)).alias("symbol"), "*"
     )
@@ -45,12 +47,12 @@ def symbol_stats(
 
 def all_symbol_stats(bars: DataFrame, start=None, end=None) -> DataFrame:
     """`symbol_stats` of every stored symbol with at least one match, in one job."""
-    return filter_bounds(bars, start, end).groupBy("symbol").agg(*STAT_COLUMNS)
+    return filter_bounds(bars, start, end).groupBy("symbol").agg(*stat_columns())
 
 
 def symbol_catalog(bars: DataFrame) -> DataFrame:
     """Date range, row count and price range of every stored symbol (no bounds)."""
-    return bars.groupBy("symbol").agg(*STAT_COLUMNS)
+    return bars.groupBy("symbol").agg(*stat_columns())
 
 
 def list_symbols(bars: DataFrame) -> DataFrame:
