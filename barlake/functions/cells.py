@@ -1,7 +1,7 @@
 """Parsing the text cells of bar CSV files into typed values.
 
-Every parser returns null for text it does not accept; `*_ok` tells whether a
-non-empty cell parsed, which is what marks a row as bad.
+Every parser returns null for text it does not accept; `cell_failed` tells
+whether a non-empty cell did not parse, which is what marks a row as bad.
 """
 
 from __future__ import annotations
@@ -20,10 +20,6 @@ def strip_quotes(col: Column) -> Column:
     return F.regexp_replace(col, r'^"(.*)"$', "$1")
 
 
-def blank_to_null(col: Column) -> Column:
-    return F.when(col != "", col)
-
-
 def parse_time(cell: Column) -> Column:
     """Wall-clock TIMESTAMP_NTZ of a time cell; a UTC offset is dropped, keeping the clock time."""
     clock = F.translate(F.substring(cell, 1, 19), "T", " ")
@@ -37,9 +33,7 @@ def parse_price(cell: Column) -> Column:
 
 def parse_volume(cell: Column) -> Column:
     """BIGINT of a decimal volume cell, truncated toward zero ('10.7' gives 10)."""
-    whole = F.regexp_extract(cell, r"^[+-]?\d*", 0)
-    digits = F.when(whole.isin("", "+", "-"), F.concat(whole, F.lit("0"))).otherwise(whole)
-    return F.when(cell.rlike(DECIMAL_PATTERN), digits.try_cast("bigint"))
+    return F.when(cell.rlike(DECIMAL_PATTERN), cell.try_cast("decimal(38,10)").try_cast("bigint"))
 
 
 PARSERS = {
@@ -53,5 +47,5 @@ PARSERS = {
 
 
 def cell_failed(cell: Column, parsed: Column) -> Column:
-    """True when a non-empty cell did not parse."""
-    return F.coalesce(cell.isNotNull() & (cell != "") & parsed.isNull(), F.lit(False))
+    """True when a non-empty cell did not parse; null when the cell is missing."""
+    return (cell != "") & parsed.isNull()

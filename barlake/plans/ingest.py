@@ -30,14 +30,19 @@ from barlake.sources.landing import (
 OUTCOME_COLUMNS = ["delivery", "path", "symbol", "row_count", "bad_rows", "missing_columns", "status", "success"]
 
 
-def file_outcomes(files: DataFrame, lines: DataFrame, delivery: str | None = None) -> DataFrame:
+def file_outcomes(
+    files: DataFrame, lines: DataFrame, delivery: str | None = None, typed: DataFrame | None = None
+) -> DataFrame:
     """One outcome per bar file of a delivery (or of all deliveries when None).
 
-    Columns: file_id, delivery, path, symbol, row_count, bad_rows,
-    missing_columns, status ('ok', 'failed', 'empty'), success.
+    `typed` may pass already typed rows (for example a staged copy) instead of
+    parsing the lines again. Columns: file_id, delivery, path, symbol,
+    row_count, bad_rows, missing_columns, status ('ok', 'failed', 'empty'),
+    success.
     """
     headers, _ = file_headers(files, lines, delivery)
-    typed = typed_cells(bar_cells(files, lines, delivery))
+    if typed is None:
+        typed = typed_cells(bar_cells(files, lines, delivery))
     per_file = typed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("bad")).alias("bad_rows"),
@@ -65,10 +70,17 @@ def file_outcomes(files: DataFrame, lines: DataFrame, delivery: str | None = Non
     )
 
 
-def usable_rows(files: DataFrame, lines: DataFrame, outcomes: DataFrame, delivery: str | None = None) -> DataFrame:
+def usable_rows(
+    files: DataFrame,
+    lines: DataFrame,
+    outcomes: DataFrame,
+    delivery: str | None = None,
+    typed: DataFrame | None = None,
+) -> DataFrame:
     """Typed rows of the files whose outcome is 'ok', with file_id and delivery kept."""
     good = outcomes.where(F.col("status") == "ok").select("file_id")
-    typed = typed_cells(bar_cells(files, lines, delivery))
+    if typed is None:
+        typed = typed_cells(bar_cells(files, lines, delivery))
     n_good = bar_files(files, delivery).count()
     return typed.join(_small(good, n_good), "file_id", "left_semi")
 

@@ -78,7 +78,8 @@ def _small(df: DataFrame, rows: int | None = None, bound_rows: int = BROADCAST_F
 
 
 def _drop_cr(text: Column) -> Column:
-    return F.regexp_replace(text, "\r$", "")
+    """The line without a final carriage return."""
+    return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def file_headers(files: DataFrame, lines: DataFrame, delivery: str | None = None) -> tuple[DataFrame, int]:
@@ -119,11 +120,20 @@ def bar_cells(files: DataFrame, lines: DataFrame, delivery: str | None = None) -
     data = lines.where(F.col("line_no") >= 2).join(_small(meta, n_files), "file_id")
     cells = F.split(_drop_cr(F.col("text")), ",", -1)
     data = data.withColumn("_cells", cells).withColumn("row_fields", F.size("_cells").cast("int"))
+    data = data.select(
+        "*",
+        F.col("text").contains('"').alias("_quoted"),
+        *[
+            F.when(
+                (F.col(f"pos_{c}") > 0) & (F.col(f"pos_{c}") <= F.col("row_fields")),
+                F.element_at("_cells", F.col(f"pos_{c}")),
+            ).alias(f"_raw_{c}")
+            for c in BAR_VALUES
+        ],
+    )
+    # Quote stripping only runs on lines that hold a quote at all.
     picked = [
-        F.when(
-            (F.col(f"pos_{c}") > 0) & (F.col(f"pos_{c}") <= F.col("row_fields")),
-            strip_quotes(F.element_at("_cells", F.col(f"pos_{c}"))),
-        ).alias(c)
+        F.when(F.col("_quoted"), strip_quotes(F.col(f"_raw_{c}"))).otherwise(F.col(f"_raw_{c}")).alias(c)
         for c in BAR_VALUES
     ]
     return data.select(
@@ -136,15 +146,17 @@ def typed_cells(cells: DataFrame) -> DataFrame:
 
     bad is true when a non-empty cell of the six columns does not parse, or
     when the row's field count differs from its header's. Empty cells are null
-    and not bad.
+    and not bad. Values are parsed in one projection and `bad` is derived from
+    the parsed columns in the next, so each cell is parsed once.
     """
-    parsed = {c: PARSERS[c](F.col(c)) for c in BAR_VALUES}
-    failed = [cell_failed(F.col(c), parsed[c]) for c in BAR_VALUES]
-    bad = F.col("row_fields") != F.col("n_fields")
-    for f in failed:
-        bad = bad | f
     keep = [c for c in cells.columns if c not in BAR_VALUES]
-    return cells.select(*keep, *[parsed[c].alias(c) for c in BAR_VALUES], bad.alias("bad"))
+    parsed = cells.select(
+        *keep, *[F.col(c).alias(f"_text_{c}") for c in BAR_VALUES], *[PARSERS[c](F.col(c)).alias(c) for c in BAR_VALUES]
+    )
+    bad = F.col("row_fields") != F.col("n_fields")
+    for c in BAR_VALUES:
+        bad = bad | F.coalesce(cell_failed(F.col(f"_text_{c}"), F.col(c)), F.lit(False))
+    return parsed.select(*keep, *BAR_VALUES, bad.alias("bad"))
 
 
 def typed_bars(files: DataFrame, lines: DataFrame, delivery: str | None = None) -> DataFrame:

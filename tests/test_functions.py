@@ -52,3 +52,23 @@ def test_time_texts(spark):
     rows = df.select(time_text("d").alias("t"), day_text("d").alias("day"), display_label("d").alias("l")).collect()
     assert (rows[0].t, rows[0].day, rows[0].l) == ("2024-01-02 09:15:00", "2024-01-02", "2024.01.02 09:15:00")
     assert (rows[1].t, rows[1].day, rows[1].l) == (None, "", "")
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("0123456789.+-eE :T/xN")), max_size=26), min_size=1, max_size=80))
+def test_cheap_cell_checks_equal_the_patterns(spark, texts):
+    from barlake.functions.cells import DECIMAL_PATTERN, TIME_PATTERN
+
+    shaped = [t[:4] + "-" + t[4:] for t in texts] + ["2024-01-02 09:18:00", "2024-01-02T09:18:00-05:30"]
+    df = spark.createDataFrame([(t,) for t in texts + shaped], "c string")
+    c = F.col("c")
+    rows = df.select(
+        c.rlike(DECIMAL_PATTERN).alias("dec_re"),
+        parse_price(c).isNotNull().alias("dec"),
+        c.rlike(TIME_PATTERN).alias("time_re"),
+        parse_time(c).isNotNull().alias("time"),
+        F.try_to_timestamp(F.translate(F.substring(c, 1, 19), "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull().alias("valid_clock"),
+    ).collect()
+    for r in rows:
+        assert r.dec == r.dec_re
+        assert r.time == (r.time_re and r.valid_clock)
