@@ -71,9 +71,12 @@ def list_symbols(bars: DataFrame) -> DataFrame:
 
 
 def symbol_list_document(bars: DataFrame) -> DataFrame:
-    """One row: symbols (sorted array of distinct stored symbols) and count."""
-    symbols = bars.select("symbol").distinct()
-    return symbols.agg(F.sort_array(F.collect_list("symbol")).alias("symbols")).select(
+    """One row: symbols (sorted array of distinct stored symbols) and count.
+
+    One aggregate: each task keeps only the distinct symbols it saw, so the
+    final merge handles a set of symbols, never rows of bars.
+    """
+    return bars.agg(F.sort_array(F.collect_set("symbol")).alias("symbols")).select(
         "symbols", F.size("symbols").cast("bigint").alias("count")
     )
 
