@@ -31,6 +31,9 @@ from barlake.sources.store import symbol_rows
 
 # Largest offset + limit answered as a top-k; deeper pages use the rank index.
 TOP_K_ROWS = 100_000
+# Largest offset + limit of per-symbol pages answered with a per-group limit
+# (Spark's default threshold for inserting one before the shuffle).
+GROUP_LIMIT_ROWS = 1000
 
 
 def _ranked_page(rows: DataFrame, offset: int, limit: int) -> DataFrame:
@@ -91,6 +94,13 @@ def page_all_symbols(
     """
     limit, offset = page_args(limit, offset)
     rows = filter_bounds(bars, start, end, whole_end_day)
+    if offset + limit <= GROUP_LIMIT_ROWS:
+        # A row-number filter this small becomes a partial per-group limit before
+        # the shuffle, so every task sends at most offset + limit rows per symbol.
+        number = F.row_number().over(Window.partitionBy("symbol").orderBy(*bar_order()))
+        ranked = rows.select("symbol", *BAR_VALUES, number.cast("bigint").alias("rank"))
+        page = ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + limit))
+        return page.select("symbol", "rank", *BAR_VALUES)
     index = build_rank_index(rows)
     pages = index.symbols.select(
         "symbol",

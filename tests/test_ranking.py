@@ -48,7 +48,9 @@ def bars(spark):
     return spark.createDataFrame(rows, BAR_SCHEMA), rows
 
 
-def test_pages_of_all_symbols_match_brute_force(bars):
+@pytest.mark.parametrize("group_limit", [1000, 0], ids=["group-limit", "rank-index"])
+def test_pages_of_all_symbols_match_brute_force(bars, monkeypatch, group_limit):
+    monkeypatch.setattr(paging, "GROUP_LIMIT_ROWS", group_limit)
     df, rows = bars
     want = brute_ranked(rows)
     want = want[(want["rank"] > 5) & (want["rank"] <= 5 + 300)]
