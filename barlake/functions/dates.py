@@ -44,10 +44,32 @@ def bounds_predicate(
     return pred
 
 
+def day_bounds_predicate(start: dt.date | None = None, end: dt.date | None = None) -> Column | None:
+    """Bounds on the `day` column implied by the date bounds (with or without the whole end day).
+
+    They only ever drop rows that the date bounds drop too.
+    """
+    pred = None
+    if start is not None:
+        pred = F.col("day") >= F.lit(start)
+    if end is not None:
+        upper = F.col("day") <= F.lit(end)
+        pred = upper if pred is None else pred & upper
+    return pred
+
+
 def filter_bounds(df, start=None, end=None, whole_end_day=False, date_col="date"):
-    """Keep the rows of `df` within the date bounds (see `bounds_predicate`)."""
+    """Keep the rows of `df` within the date bounds (see `bounds_predicate`).
+
+    When `df` has a `day` column (stores written by this library), the implied
+    day bounds are added as well, so the Parquet scan skips row groups.
+    """
     pred = bounds_predicate(date_col, start, end, whole_end_day)
-    return df if pred is None else df.where(pred)
+    if pred is None:
+        return df
+    if "day" in df.columns:
+        pred = pred & day_bounds_predicate(start, end)
+    return df.where(pred)
 
 
 def time_text(col: Column | str) -> Column:

@@ -25,7 +25,7 @@ from barlake.operators import charts, documents, paging, quality, requests, stat
 from barlake.plans import ingest, store_jobs
 from barlake.schema import BAR_VALUES
 from barlake.sources import landing
-from barlake.sources.store import partition_scan, read_store, symbol_rows
+from barlake.sources.store import bar_rows, partition_scan, read_store, symbol_rows
 from barlake.functions.dates import filter_bounds
 from barlake.workspace import run_folder
 
@@ -138,11 +138,11 @@ def ohlcv_projection(spark, folder):
 
 
 def symbol_filter(spark, folder):
-    return symbol_rows(bars(spark, folder), SYMBOL)
+    return bar_rows(symbol_rows(bars(spark, folder), SYMBOL))
 
 
 def date_filter(spark, folder):
-    return filter_bounds(bars(spark, folder), START, END)
+    return bar_rows(filter_bounds(bars(spark, folder), START, END))
 
 
 def row_contract(spark, folder):
@@ -170,7 +170,7 @@ def page_chart(spark, folder):
 
 
 def store_scan(spark, folder):
-    return bars(spark, folder)
+    return bar_rows(bars(spark, folder))
 
 
 def partition_scan_job(spark, folder):
@@ -335,7 +335,7 @@ def partitioned_write(spark, folder):
     """Write the bar table as a store with one folder per symbol, then read it back."""
     root = run_folder(spark, "partitioned-write")
     store_jobs.partitioned_write(bars(spark, folder), root)
-    return read_store(spark, root)
+    return bar_rows(read_store(spark, root))
 
 
 def clean_rebuild(spark, folder):
@@ -350,7 +350,7 @@ def full_rebuild(spark, folder):
     files, lines = _landing(spark, folder)
     root = run_folder(spark, "full-rebuild")
     store_jobs.full_rebuild(ingest.isolated_ingest(files, lines, first_delivery(files)), root)
-    return read_store(spark, root)
+    return bar_rows(read_store(spark, root))
 
 
 def normalised_example_symbol() -> str:

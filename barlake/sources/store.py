@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from barlake.functions.symbols import normalise_symbol_text
-from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, StoreUnavailable
+from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, DAY, STORE_SCHEMA, StoreUnavailable
 
 
 def _has_data_file(spark: SparkSession, path: str) -> bool:
@@ -36,15 +36,22 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Every bar of the store at `path`; raises StoreUnavailable when it is missing or empty.
 
     Only file metadata is listed for the check, and the listing stops at the
-    first data file.
+    first data file. A store written by this library also yields its `day`
+    column, which date filters use to skip row groups; `bar_rows` drops it.
     """
     if not _has_data_file(spark, path):
         raise StoreUnavailable(f"bar store not available at {path}")
     try:
-        df = spark.read.schema(BAR_SCHEMA).parquet(path)
-    except AnalysisException as exc:  # e.g. removed between the check and the read
+        has_day = DAY in spark.read.parquet(path).columns
+        df = spark.read.schema(STORE_SCHEMA if has_day else BAR_SCHEMA).parquet(path)
+    except AnalysisException as exc:
         raise StoreUnavailable(f"bar store not available at {path}") from exc
-    return df.select(*BAR_COLUMNS)
+    return df.select(*BAR_COLUMNS, *([DAY] if has_day else []))
+
+
+def bar_rows(bars: DataFrame) -> DataFrame:
+    """The bar columns only (date, open, high, low, close, volume, symbol)."""
+    return bars.select(*BAR_COLUMNS)
 
 
 def symbol_rows(bars: DataFrame, symbol: str) -> DataFrame:
@@ -59,4 +66,4 @@ def symbol_rows(bars: DataFrame, symbol: str) -> DataFrame:
 
 def partition_scan(spark: SparkSession, path: str, symbol: str) -> DataFrame:
     """Read one symbol's bars only, given the symbol as a caller typed it."""
-    return symbol_rows(read_store(spark, path), symbol)
+    return bar_rows(symbol_rows(read_store(spark, path), symbol))

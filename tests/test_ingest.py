@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlake.plans import ingest, store_jobs
 from barlake.schema import HeaderMismatch, NoUsableFiles
 from barlake.sources import landing
-from barlake.sources.store import read_store
+from barlake.sources.store import bar_rows, read_store
 from landing_fixture import GOOD, landing_tables
 
 D1 = "20240106-aa"
@@ -118,7 +118,7 @@ def test_landing_ingest_replaces_delivered_symbols_and_is_idempotent(spark, land
     first = sorted(map(tuple, store_jobs.landing_ingest(spark, files, lines, D1, root).collect()), key=str)
     second = sorted(map(tuple, store_jobs.landing_ingest(spark, files, lines, D1, root).collect()), key=str)
     assert first == second
-    store = read_store(spark, layout.bars)
+    store = bar_rows(read_store(spark, layout.bars))
     assert store.where("symbol = 'ALPHA'").count() == 3
     assert store.where("symbol = 'BAD'").count() == 1  # failed file keeps the old rows
     assert store.where("symbol = '007'").count() == 1
@@ -152,7 +152,7 @@ def test_replay_resumes_without_reapplying(spark, land, tmp_path):
     assert store_jobs.apply_deliveries(spark, files.where(F.col("delivery") == D1), lines, root) == [D1]
     assert store_jobs.apply_deliveries(spark, files, lines, root) == [D2]
     assert store_jobs.apply_deliveries(spark, files, lines, root) == []
-    store = read_store(spark, layout.bars)
+    store = bar_rows(read_store(spark, layout.bars))
     assert [r.date for r in store.where("symbol = 'ALPHA'").collect()] == [dt.datetime(2024, 1, 9, 9, 15)]
     assert store.where("symbol = 'BAD'").count() == 1
     fresh = str(tmp_path / "fresh")

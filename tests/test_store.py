@@ -4,7 +4,7 @@ import pytest
 
 from barlake.plans import store_jobs
 from barlake.schema import BAR_SCHEMA, StoreUnavailable
-from barlake.sources.store import partition_scan, read_store
+from barlake.sources.store import bar_rows, partition_scan, read_store
 
 SYMBOLS = ["007", "A&B", "A+B", "OVXJYY ", "low", "IDX 50"]
 
@@ -22,7 +22,7 @@ def odd_bars(spark):
 def test_round_trip_keeps_symbols_and_multiplicity(spark, odd_bars, tmp_path):
     path = str(tmp_path / "bars")
     store_jobs.partitioned_write(odd_bars, path)
-    back = read_store(spark, path)
+    back = bar_rows(read_store(spark, path))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, odd_bars.collect()), key=str)
     folders = sorted(p.name for p in (tmp_path / "bars").iterdir() if p.name.startswith("symbol="))
     assert len(folders) == len(SYMBOLS)
@@ -53,8 +53,30 @@ def test_symbol_overwrite_twice_equals_once(spark, odd_bars, tmp_path):
     store_jobs.partitioned_write(odd_bars, path)
     new = spark.createDataFrame([(dt.datetime(2024, 2, 1, 9, 15), 5.0, 5.0, 5.0, 5.0, 5, "007")], BAR_SCHEMA)
     store_jobs.symbol_overwrite(new, path)
-    once = sorted(map(tuple, read_store(spark, path).collect()), key=str)
+    once = sorted(map(tuple, bar_rows(read_store(spark, path)).collect()), key=str)
     store_jobs.symbol_overwrite(new, path)
-    assert sorted(map(tuple, read_store(spark, path).collect()), key=str) == once
+    assert sorted(map(tuple, bar_rows(read_store(spark, path)).collect()), key=str) == once
     assert read_store(spark, path).where("symbol = '007'").count() == 1
     assert read_store(spark, path).count() == 3 * (len(SYMBOLS) - 1) + 1
+
+
+def test_bounded_lookups_on_a_written_store_push_day_bounds(spark, data_dir, tmp_path):
+    import datetime as dt
+
+    from barlake.operators import paging, stats
+
+    table = read_store(spark, f"{data_dir}/sf0.01/minute_bars.parquet")
+    path = str(tmp_path / "bars")
+    store_jobs.partitioned_write(table, path)
+    store = read_store(spark, path)
+    assert "day" in store.columns and "day" not in table.columns
+    start, end = dt.date(2021, 1, 5), dt.date(2021, 1, 8)
+    page = paging.stock_page(store, " qlx 100", start, end, limit=500, offset=20)
+    formatted = spark.sparkContext._jvm.PythonSQLUtils.explainString(page._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(day,2021-01-05)" in formatted and "LessThanOrEqual(day,2021-01-08)" in formatted
+    for a, b in [
+        (page, paging.stock_page(table, " qlx 100", start, end, limit=500, offset=20)),
+        (paging.whole_day_page(store, "QLX 100", start, end), paging.whole_day_page(table, "QLX 100", start, end)),
+        (stats.all_symbol_stats(store, start, end), stats.all_symbol_stats(table, start, end)),
+    ]:
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
