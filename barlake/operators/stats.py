@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import filter_bounds
@@ -58,16 +58,14 @@ def symbol_catalog(bars: DataFrame) -> DataFrame:
 def list_symbols(bars: DataFrame) -> DataFrame:
     """Distinct stored symbols in code-point order with their position and count.
 
-    Columns: pos, symbol, count. The list has one row per symbol, so the final
-    numbering window works on a table of symbols, not of bars.
+    Columns: pos, symbol, count. One aggregate collects the distinct symbols
+    (each task sends only the symbols it saw) and the sorted list is exploded
+    with positions, so no window gathers rows in one partition.
     """
-    symbols = bars.select("symbol").distinct()
-    numbered = symbols.select(
-        F.row_number().over(Window.orderBy("symbol")).cast("bigint").alias("pos"),
-        "symbol",
-        F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint").alias("count"),
+    listing = symbol_list_document(bars)
+    return listing.select(F.posexplode("symbols").alias("pos", "symbol"), "count").select(
+        (F.col("pos") + 1).cast("bigint").alias("pos"), "symbol", "count"
     )
-    return numbered
 
 
 def symbol_list_document(bars: DataFrame) -> DataFrame:

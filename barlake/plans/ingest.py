@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.schema import BAR_COLUMNS, BAR_VALUES, HeaderMismatch
+from barlake.schema import BAR_COLUMNS, HeaderMismatch
 from barlake.sources.landing import (
     TYPED_LINES_SQL_CTE,
     _small,
