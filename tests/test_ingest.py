@@ -159,3 +159,23 @@ def test_replay_resumes_without_reapplying(spark, land, tmp_path):
     store_jobs.partitioned_write(seed, store_jobs.StoreLayout(fresh).bars)
     once = store_jobs.delivery_replay(spark, files, lines, fresh)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, store.collect()), key=str)
+
+
+def test_inferred_types_per_file_and_column(spark):
+    files, lines = landing_tables(spark, {
+        f"{D1}/P_minute.csv": "date,open,high,low,close,volume,note\n"
+                              "2024-01-02 09:15:00,1,2.5,0.5,1.5,10,a\n"
+                              "2024-01-02T09:16:00,2,3,1,2,11,\n",
+        f"{D1}/Q_minute.csv": "date,open,high,low,close,volume\n02/01/2024,x,1,1,1,1.5\n",
+    })
+    cells = ingest.csv_infer_scan(files, lines, D1).collect()
+    kinds = {(r.path.split("/")[-1], r.column): r.inferred_type for r in cells}
+    assert kinds[("P_minute.csv", "date")] == "timestamp_ntz"
+    assert kinds[("P_minute.csv", "open")] == "bigint"
+    assert kinds[("P_minute.csv", "high")] == "double"
+    assert kinds[("P_minute.csv", "note")] == "string"
+    assert kinds[("Q_minute.csv", "date")] == "string" and kinds[("Q_minute.csv", "open")] == "string"
+    assert kinds[("Q_minute.csv", "volume")] == "double"
+    t = [r for r in cells if r.column == "date" and r.path.endswith("P_minute.csv") and r.line_no == 3][0]
+    assert t.value_time == dt.datetime(2024, 1, 2, 9, 16)
+    assert len(cells) == 2 * 7 + 6
