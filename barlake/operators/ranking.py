@@ -10,7 +10,9 @@ works in three bounded steps:
    one by one.
 2. Distinct rows are numbered inside (symbol, day). A trading day holds a few
    hundred minutes, so these windows stay small however large a symbol grows.
-   Rows with a null time form one extra bucket that sorts last.
+   Rows with a null time sort last; they are numbered through a range-
+   partitioned sort with per-partition prefix sums, so even many of them
+   never sit in one task.
 3. Per-day totals (one row per symbol and day) get a running sum per symbol,
    which is the number of rows on earlier days. That table grows with the
    calendar span, not with the number of rows.
@@ -53,20 +55,49 @@ def _is_midnight(date_col: Column) -> Column:
     return date_col == date_col.cast("date").cast("timestamp_ntz")
 
 
+def _number_undated(undated: DataFrame) -> DataFrame:
+    """Running copy counts of distinct null-time rows per symbol, split across many tasks.
+
+    Distinct rows are unique in (symbol, values), so a range partitioning on
+    that key spreads even one symbol's null-time rows evenly. Each row gets
+    its running count within its range partition; the per-partition totals
+    (one row per partition and symbol) give the counts of earlier partitions.
+    """
+    order = [F.col("symbol").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in BAR_VALUES[1:]]
+    placed = (
+        undated.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    in_part = Window.partitionBy("_part", "symbol").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    placed = placed.withColumn("_through_part", F.sum("copies").over(in_part))
+    parts = placed.groupBy("_part", "symbol").agg(F.sum("copies").alias("_n"))
+    earlier_parts = Window.partitionBy("symbol").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before_part", F.coalesce(F.sum("_n").over(earlier_parts), F.lit(0)))
+    numbered = placed.join(parts.select("_part", "symbol", "_before_part"), ["_part", "symbol"])
+    return numbered.select(
+        "symbol",
+        F.lit(NULL_DAY).alias("day_key"),
+        *BAR_VALUES,
+        "copies",
+        (F.col("_before_part") + F.col("_through_part")).alias("through"),
+    )
+
+
 def build_rank_index(bars: DataFrame) -> RankIndex:
     """Rank index of `bars` (columns symbol plus the six bar values)."""
-    distinct = (
-        bars.groupBy("symbol", *BAR_VALUES)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("day_key", F.coalesce(F.col("date").cast("date"), F.lit(NULL_DAY)))
-    )
+    distinct = bars.groupBy("symbol", *BAR_VALUES).agg(F.count(F.lit(1)).alias("copies"))
+    dated = distinct.where(F.col("date").isNotNull()).withColumn("day_key", F.col("date").cast("date"))
     in_day = Window.partitionBy("symbol", "day_key").orderBy(*bar_order()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    numbered = distinct.withColumn("through", F.sum("copies").over(in_day))
+    numbered = dated.withColumn("through", F.sum("copies").over(in_day))
 
     midnight = _is_midnight(F.col("date"))
-    days = numbered.groupBy("symbol", "day_key").agg(
+    day_stats = numbered.groupBy("symbol", "day_key").agg(
         F.sum("copies").alias("n"),
         F.coalesce(F.sum(F.when(midnight, F.col("copies"))), F.lit(0)).alias("n_midnight"),
         F.min("date").alias("min_date"),
@@ -76,12 +107,28 @@ def build_rank_index(bars: DataFrame) -> RankIndex:
         F.min(F.when(midnight, F.col("low"))).alias("mid_min_low"),
         F.max(F.when(midnight, F.col("high"))).alias("mid_max_high"),
     )
+    undated = distinct.where(F.col("date").isNull())
+    undated_stats = undated.groupBy("symbol").agg(
+        F.lit(NULL_DAY).alias("day_key"),
+        F.sum("copies").alias("n"),
+        F.lit(0).cast("bigint").alias("n_midnight"),
+        F.lit(None).cast("timestamp_ntz").alias("min_date"),
+        F.lit(None).cast("timestamp_ntz").alias("max_date"),
+        F.min("low").alias("min_low"),
+        F.max("high").alias("max_high"),
+        F.lit(None).cast("double").alias("mid_min_low"),
+        F.lit(None).cast("double").alias("mid_max_high"),
+    )
+    days = day_stats.unionByName(undated_stats)
     earlier = Window.partitionBy("symbol").orderBy("day_key").rowsBetween(
         Window.unboundedPreceding, -1
     )
     days = days.withColumn("day_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
 
-    rows = numbered.join(days.select("symbol", "day_key", "day_before"), ["symbol", "day_key"])
+    counted = numbered.select("symbol", "day_key", *BAR_VALUES, "copies", "through").unionByName(
+        _number_undated(undated)
+    )
+    rows = counted.join(days.select("symbol", "day_key", "day_before"), ["symbol", "day_key"])
     rows = rows.select(
         "symbol",
         "day_key",

@@ -128,3 +128,19 @@ def test_rank_index_spans_every_copy_once(bars):
     counts = pd.DataFrame(rows, columns=[f.name for f in BAR_SCHEMA.fields]).groupby("symbol").size()
     for r in got:
         assert (r.n, r.lo, r.hi) == (counts[r.symbol], 1, counts[r.symbol])
+
+
+def test_many_null_time_rows_are_ranked_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(paging, "GROUP_LIMIT_ROWS", 0)
+    rnd = random.Random(11)
+    rows = [(None, float(rnd.randint(0, 300)), rnd.choice([1.0, None]), 0.5, float(i % 7), i % 13, "HOT")
+            for i in range(3000)]
+    rows += rows[:500]  # exact repeats among the null-time rows
+    rows += [(dt.datetime(2024, 1, 2, 9, i % 60), 1.0, 2.0, 0.5, 1.5, i, "HOT") for i in range(200)]
+    df = spark.createDataFrame(rows, BAR_SCHEMA)
+    want = brute_ranked(rows)
+    want = want[(want["rank"] > 150) & (want["rank"] <= 150 + 2000)]
+    got = paging.page_all_symbols(df, limit=2000, offset=150).collect()
+    assert sorted(as_key([r.symbol, r.rank, *[r[c] for c in BAR_VALUES]]) for r in got) == sorted(
+        as_key([s, k, *v]) for s, k, *v in want[["symbol", "rank", *ORDER]].itertuples(index=False)
+    )
