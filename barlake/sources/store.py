@@ -16,33 +16,40 @@ from barlake.functions.symbols import normalise_symbol_text
 from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, DAY, STORE_SCHEMA, StoreUnavailable
 
 
-def _has_data_file(spark: SparkSession, path: str) -> bool:
+def _first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The first data file under `path` (or `path` itself if it is a file), or None."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
-        return False
+        return None
     if fs.isFile(jpath):
-        return True
+        return path
     it = fs.listFiles(jpath, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+        found = it.next().getPath()
+        if not found.getName().startswith(("_", ".")):
+            return found.toString()
+    return None
+
+
+def _has_data_file(spark: SparkSession, path: str) -> bool:
+    return _first_data_file(spark, path) is not None
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Every bar of the store at `path`; raises StoreUnavailable when it is missing or empty.
 
     Only file metadata is listed for the check, and the listing stops at the
-    first data file. A store written by this library also yields its `day`
+    first data file, whose footer tells whether the store keeps `day`. A store
+    written by this library also yields its `day`
     column, which date filters use to skip row groups; `bar_rows` drops it.
     """
-    if not _has_data_file(spark, path):
+    first = _first_data_file(spark, path)
+    if first is None:
         raise StoreUnavailable(f"bar store not available at {path}")
     try:
-        has_day = DAY in spark.read.parquet(path).columns
+        has_day = DAY in spark.read.parquet(first).columns
         df = spark.read.schema(STORE_SCHEMA if has_day else BAR_SCHEMA).parquet(path)
     except AnalysisException as exc:
         raise StoreUnavailable(f"bar store not available at {path}") from exc
