@@ -179,3 +179,16 @@ def test_inferred_types_per_file_and_column(spark):
     t = [r for r in cells if r.column == "date" and r.path.endswith("P_minute.csv") and r.line_no == 3][0]
     assert t.value_time == dt.datetime(2024, 1, 2, 9, 16)
     assert len(cells) == 2 * 7 + 6
+
+
+def test_delivery_without_bar_files_is_recorded_and_changes_nothing(spark, tmp_path):
+    files, lines = landing_tables(spark, {"20240109-cc/README.txt": "notes\n", "20240109-cc/_SUCCESS": ""})
+    root = str(tmp_path / "store")
+    seed = spark.createDataFrame(
+        [(dt.datetime(2023, 1, 2, 9, 15), 1.0, 1.0, 1.0, 1.0, 1, "OLD")],
+        "date timestamp_ntz, open double, high double, low double, close double, volume long, symbol string")
+    store_jobs.partitioned_write(seed, store_jobs.StoreLayout(root).bars)
+    assert store_jobs.apply_deliveries(spark, files, lines, root) == ["20240109-cc"]
+    assert store_jobs.delivery_replay(spark, files, lines, root).count() == 1
+    with pytest.raises(NoUsableFiles):
+        store_jobs.landing_ingest(spark, files, lines, "20240109-cc", root)
