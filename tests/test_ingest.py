@@ -192,3 +192,14 @@ def test_delivery_without_bar_files_is_recorded_and_changes_nothing(spark, tmp_p
     assert store_jobs.delivery_replay(spark, files, lines, root).count() == 1
     with pytest.raises(NoUsableFiles):
         store_jobs.landing_ingest(spark, files, lines, "20240109-cc", root)
+
+
+def test_documents_served_from_the_written_catalog(spark, land, tmp_path):
+    from barlake.operators import documents
+
+    files, lines = land
+    root = str(tmp_path / "store")
+    store = store_jobs.clean_rebuild(spark, files, lines, D1, root)
+    served = documents.documents_from_catalog(store_jobs.read_catalog(spark, store_jobs.StoreLayout(root)))
+    scanned = documents.summary_documents(store)
+    assert sorted(map(str, served.collect())) == sorted(map(str, scanned.collect()))
