@@ -3,9 +3,11 @@
 Each function takes a SparkSession and a folder holding the tables
 `minute_bars`, `landing_files`, `landing_lines`, `bar_requests` and
 `dashboard_fetches` (one Parquet file or folder each) and returns the job's
-DataFrame. Lookups use one example request: the index as a caller typed it
-(" qlx 100 "), the first two trading weeks of 2021 and a page of 1000 rows
-after the first 100. Delivery jobs use the first delivery by name.
+DataFrame. Lookups of one symbol use one example request: the index as a
+caller typed it (" qlx 100 "), the first weeks of 2021 and a page of 1000
+rows after the first 100. Jobs over every symbol run from the first trading
+day with no end bound, so they cover the whole table. Delivery jobs use the
+first delivery by name.
 
 Jobs that write a store take a fresh folder under the cluster's shared
 checkpoint folder (see `barlake.workspace`).
@@ -35,6 +37,10 @@ START = dt.date(2021, 1, 4)
 END = dt.date(2021, 1, 12)
 LIMIT = 1000
 OFFSET = 100
+# Jobs over every symbol run from the first trading day on, with no end bound,
+# so they cover the whole table as it grows.
+ALL_START = START
+ALL_END = None
 # Pages taken for every symbol at once are kept short.
 ALL_LIMIT = 300
 ALL_OFFSET = 50
@@ -80,7 +86,7 @@ def whole_day_page(spark, folder):
 
 
 def stock_page_all_symbols(spark, folder):
-    return paging.page_all_symbols(bars(spark, folder), START, END, ALL_LIMIT, ALL_OFFSET)
+    return paging.page_all_symbols(bars(spark, folder), ALL_START, ALL_END, ALL_LIMIT, ALL_OFFSET)
 
 
 def numbered_page(spark, folder):
@@ -92,11 +98,11 @@ def page_walk(spark, folder):
 
 
 def page_plan(spark, folder):
-    return paging.page_plan(bars(spark, folder), START, END, TOTAL_LIMIT)
+    return paging.page_plan(bars(spark, folder), ALL_START, ALL_END, TOTAL_LIMIT)
 
 
 def queryable_rows(spark, folder):
-    return paging.queryable_rows(bars(spark, folder), START, END)
+    return paging.queryable_rows(bars(spark, folder), ALL_START, ALL_END)
 
 
 def symbol_stats(spark, folder):
@@ -104,7 +110,7 @@ def symbol_stats(spark, folder):
 
 
 def all_symbol_stats(spark, folder):
-    return stats.all_symbol_stats(bars(spark, folder), START, END)
+    return stats.all_symbol_stats(bars(spark, folder), ALL_START, ALL_END)
 
 
 def symbol_catalog(spark, folder):
@@ -181,11 +187,11 @@ def partition_scan_job(spark, folder):
 
 
 def page_document(spark, folder):
-    return documents.page_document(bars(spark, folder), START, END, DOC_LIMIT, DOC_OFFSET)
+    return documents.page_document(bars(spark, folder), ALL_START, ALL_END, DOC_LIMIT, DOC_OFFSET)
 
 
 def page_json(spark, folder):
-    return documents.page_json(bars(spark, folder), START, END, DOC_LIMIT, DOC_OFFSET)
+    return documents.page_json(bars(spark, folder), ALL_START, ALL_END, DOC_LIMIT, DOC_OFFSET)
 
 
 def summary_documents(spark, folder):
@@ -381,3 +387,12 @@ def statement(sql: str, **overrides) -> str:
     }
     params.update(overrides)
     return Template(sql).safe_substitute(params)
+
+
+def every_symbol_statement(sql: str, **overrides) -> str:
+    """`statement` for the jobs over every symbol: from the first trading day, no end bound.
+
+    With a start bound, null times drop out either way, so a far-future end
+    in SQL selects exactly the rows of an open end.
+    """
+    return statement(sql, start=f"DATE '{ALL_START.isoformat()}'", end="DATE '9999-12-31'", **overrides)
