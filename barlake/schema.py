@@ -21,8 +21,6 @@ BAR_SCHEMA = T.StructType(
     ]
 )
 
-BAR_STRUCT = T.StructType([f for f in BAR_SCHEMA.fields if f.name != "symbol"])
-
 # Stores written by this library also keep `day`, the calendar day of `date`.
 # Parquet skips row groups on DATE bounds but not on TIMESTAMP_NTZ bounds, so
 # date filters add the implied `day` bounds; results never include `day`.
