@@ -197,7 +197,7 @@ class Bpe:
 @lru_cache(maxsize=1)
 def _table(text: str) -> tuple[PieceTable, pa.Array]:
     bpe = Bpe(text)
-    return PieceTable(bpe.encode_pieces), pa.array(bpe.names)
+    return PieceTable(bpe.encode_pieces, bpe.special), pa.array(bpe.names)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -63,7 +63,8 @@ def unpack(packed: bytes, width: int, begin: int, end: int) -> np.ndarray:
 def _table(vocabulary: str) -> tuple[PieceTable, int]:
     """The pieces that a worker process has encoded, which its later tasks use too, and the highest id."""
     tokenizer = Tokenizer.from_str(vocabulary)
-    table = PieceTable(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    table = PieceTable(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special)
     return table, max(tokenizer.get_vocab().values())
 
 
