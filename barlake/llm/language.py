@@ -38,6 +38,8 @@ UNDETERMINED = "und"
 WINDOW = 512
 #: How fast a language's score falls with bits per byte above the best.
 SHARPNESS = 8.0
+#: A text takes so many bits per byte where phrases of two bytes are the longest known.
+MOST_BITS = 8.0
 END = 1 << 30
 
 #: Classes of bytes: 0 separates words, 1 to 26 are letters, the others are parts of longer characters.
@@ -157,6 +159,18 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     return cut.mapInArrow(identify, "doc_id long, lang_pred string, score double, bits double")
 
 
+def without_unknown(docs: DataFrame, samples: dict[str, bytes], most_bits: float = MOST_BITS) -> DataFrame:
+    """`docs` without texts that have no letter or are far from every language sampled, at more than `most_bits` per byte."""
+    texts = tuple(samples[k] for k in sorted(samples))
+
+    @F.arrow_udf("boolean")
+    def known(column: pa.Array) -> pa.Array:
+        parts = slices(iter([pa.record_batch([column], ["text"])]))
+        return pa.concat_arrays([pa.array(bits_per_byte(p.column("text"), texts).min(axis=1) <= most_bits) for p in parts])
+
+    return docs.where(F.col("text").rlike(r"\p{L}")).where(known(F.lower("text"))) if texts else docs.where("false")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language; one quarter of the labels is held out from the samples and can measure the result."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

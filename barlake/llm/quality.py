@@ -31,6 +31,7 @@ from barlake.llm.labelled import held_out, labelled_sample
 from barlake.llm.words import byte_kinds, mix, slices, utf8, words_of
 
 SAMPLE, MAX_CHARS = 20_000, 1_000_000
+THRESHOLD = 0.3
 BINS, PAIRS = 32, 10
 ROUNDS, PAIR_ROUNDS, RATE, CALM = 60, 40, 0.15, 5.0
 
@@ -199,9 +200,20 @@ def score_quality(docs: DataFrame, model: Additive) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def without_poor(docs: DataFrame, model: Additive, threshold: float = THRESHOLD) -> DataFrame:
+    """`docs` without texts whose score is below `threshold`."""
+
+    @F.arrow_udf("boolean")
+    def good(column: pa.Array) -> pa.Array:
+        parts = slices(iter([pa.record_batch([column], ["text"])]))
+        return pa.concat_arrays([pa.array(score_measures(model, measures_of(p.column("text"))) >= threshold) for p in parts])
+
+    return docs.where(good("text"))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document; one fifth of the labels is held out from fitting and can measure the result."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out("doc_id", 5))
     scored = score_quality(docs, fit_quality(docs, labels))
-    return scored.select("doc_id", held_out("doc_id", 5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out("doc_id", 5).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
