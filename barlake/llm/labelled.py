@@ -26,7 +26,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int,
         .agg(F.max(F.col(label).cast("int")).alias("label"))
     )
     shares = {r["label"]: min(1.0, limit / 2 / r["count"]) for r in marks.groupBy("label").count().collect()}
-    share = F.coalesce(*[F.when(F.col("label") == k, F.lit(v)) for k, v in shares.items()], F.lit(0.0))
+    share = F.coalesce(*[F.when(F.col("label") == k, F.lit(v)) for k, v in shares.items()], F.lit(1.0))
     drawn = marks.withColumn("share", share).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.length("text") <= max_chars)
     return texts.join(F.broadcast(drawn), "doc_id").select("text", "label", (1 / F.col("share")).alias("weight"))

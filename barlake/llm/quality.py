@@ -184,7 +184,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, max_ch
 
     drawn = labelled_sample(docs, labels, "quality", sample, max_chars)
     rows = drawn.mapInArrow(measure, "values array<double>, label int, weight double").toPandas()
-    values = np.array([*rows["values"]]).reshape(len(rows), -1)
+    values = np.array([*rows["values"]]).reshape(len(rows), len(MEASURES))
     return boost(values, rows["label"].to_numpy(float), rows["weight"].to_numpy(float))
 
 
