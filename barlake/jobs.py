@@ -5,9 +5,9 @@ Each function takes a SparkSession and a folder holding the tables
 `dashboard_fetches` (one Parquet file or folder each) and returns the job's
 DataFrame. Lookups of one symbol use one example request: the index as a
 caller typed it (" qlx 100 "), the first weeks of 2021 and a page of 1000
-rows after the first 100. Jobs over every symbol run from the first trading
-day with no end bound, so they cover the whole table. Delivery jobs use the
-first delivery by name.
+rows after the first 100. The dashboard's pages and all jobs over every symbol have
+no date bounds, so they cover the whole table. Delivery jobs use the first
+delivery by name.
 
 Jobs that write a store take a fresh folder under the cluster's shared
 checkpoint folder (see `barlake.workspace`).
@@ -37,19 +37,9 @@ START = dt.date(2021, 1, 4)
 END = dt.date(2021, 1, 12)
 LIMIT = 1000
 OFFSET = 100
-# Jobs over every symbol run from the first trading day on, with no end bound,
-# so they cover the whole table as it grows.
-ALL_START = START
-ALL_END = None
-# Pages taken for every symbol at once are kept short.
-ALL_LIMIT = 300
-ALL_OFFSET = 50
-DOC_LIMIT = 50
-DOC_OFFSET = 10
-# Dashboard examples: the first page under a cap of 2000 rows.
+# Dashboard examples: the first page, under a cap of several pages.
 PAGE = 1
-TOTAL_LIMIT = 2000
-WALK_LIMIT = 3000
+TOTAL_LIMIT = 12_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,6 +59,12 @@ def _landing(spark, folder):
     return table(spark, folder, "landing_files"), table(spark, folder, "landing_lines")
 
 
+def _written(result: DataFrame, name: str) -> DataFrame:
+    path = run_folder(result.sparkSession, name)
+    result.write.parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
 def first_delivery(files: DataFrame) -> str:
     """Name of the first delivery, by name (a one-row aggregate over the file listing)."""
     return files.agg(F.min("delivery")).first()[0]
@@ -86,23 +82,23 @@ def whole_day_page(spark, folder):
 
 
 def stock_page_all_symbols(spark, folder):
-    return paging.page_all_symbols(bars(spark, folder), ALL_START, ALL_END, ALL_LIMIT, ALL_OFFSET)
+    return paging.page_all_symbols(bars(spark, folder))
 
 
 def numbered_page(spark, folder):
-    return paging.numbered_page(bars(spark, folder), SYMBOL, START, END, PAGE, TOTAL_LIMIT)
+    return paging.numbered_page(bars(spark, folder), SYMBOL, page=PAGE, total_limit=TOTAL_LIMIT)
 
 
 def page_walk(spark, folder):
-    return paging.page_walk(bars(spark, folder), SYMBOL, START, END, WALK_LIMIT)
+    return paging.page_walk(bars(spark, folder), SYMBOL, total_limit=TOTAL_LIMIT)
 
 
 def page_plan(spark, folder):
-    return paging.page_plan(bars(spark, folder), ALL_START, ALL_END, TOTAL_LIMIT)
+    return paging.page_plan(bars(spark, folder), total_limit=TOTAL_LIMIT)
 
 
 def queryable_rows(spark, folder):
-    return paging.queryable_rows(bars(spark, folder), ALL_START, ALL_END)
+    return paging.queryable_rows(bars(spark, folder))
 
 
 def symbol_stats(spark, folder):
@@ -110,11 +106,14 @@ def symbol_stats(spark, folder):
 
 
 def all_symbol_stats(spark, folder):
-    return stats.all_symbol_stats(bars(spark, folder), ALL_START, ALL_END)
+    return stats.all_symbol_stats(bars(spark, folder))
 
 
 def symbol_catalog(spark, folder):
-    return stats.symbol_catalog(bars(spark, folder))
+    """Write the catalog of the bar table beside it and read it back."""
+    layout = store_jobs.StoreLayout(run_folder(spark, "symbol-catalog"))
+    store_jobs.write_catalog(stats.symbol_catalog(bars(spark, folder)), layout)
+    return store_jobs.read_catalog(spark, layout)
 
 
 def list_symbols(spark, folder):
@@ -172,7 +171,7 @@ def chart_series(spark, folder):
 
 
 def page_chart(spark, folder):
-    return charts.page_chart(bars(spark, folder), SYMBOL, START, END, PAGE, TOTAL_LIMIT)
+    return charts.page_chart(bars(spark, folder), SYMBOL, page=PAGE, total_limit=TOTAL_LIMIT)
 
 
 def store_scan(spark, folder):
@@ -187,11 +186,11 @@ def partition_scan_job(spark, folder):
 
 
 def page_document(spark, folder):
-    return documents.page_document(bars(spark, folder), ALL_START, ALL_END, DOC_LIMIT, DOC_OFFSET)
+    return documents.page_document(bars(spark, folder))
 
 
 def page_json(spark, folder):
-    return documents.page_json(bars(spark, folder), ALL_START, ALL_END, DOC_LIMIT, DOC_OFFSET)
+    return documents.page_json(bars(spark, folder))
 
 
 def summary_documents(spark, folder):
@@ -246,7 +245,8 @@ def request_stats(spark, folder):
 
 
 def request_validation(spark, folder):
-    return requests.request_validation(_requests(spark, folder))
+    """Write the rejected requests to a table of their own and read it back."""
+    return _written(requests.request_validation(_requests(spark, folder)), "rejected-requests")
 
 
 def request_symbol_resolution(spark, folder):
@@ -305,7 +305,7 @@ def isolated_ingest(spark, folder):
 
 def ingest_report(spark, folder):
     files, lines = _landing(spark, folder)
-    return ingest.ingest_report(files, lines, first_delivery(files))
+    return _written(ingest.ingest_report(files, lines, first_delivery(files)), "ingest-report")
 
 
 def all_deliveries_report(spark, folder):
@@ -377,6 +377,7 @@ def statement(sql: str, **overrides) -> str:
         "symbol": f"'{symbol}'",
         "start": f"DATE '{START.isoformat()}'",
         "end": f"DATE '{END.isoformat()}'",
+        "bounds": f"date >= TIMESTAMP '{START.isoformat()}' AND date <= TIMESTAMP '{END.isoformat()}'",
         "limit": LIMIT,
         "offset": OFFSET,
         "page": PAGE,
@@ -389,10 +390,6 @@ def statement(sql: str, **overrides) -> str:
     return Template(sql).safe_substitute(params)
 
 
-def every_symbol_statement(sql: str, **overrides) -> str:
-    """`statement` for the jobs over every symbol: from the first trading day, no end bound.
-
-    With a start bound, null times drop out either way, so a far-future end
-    in SQL selects exactly the rows of an open end.
-    """
-    return statement(sql, start=f"DATE '{ALL_START.isoformat()}'", end="DATE '9999-12-31'", **overrides)
+def unbounded_statement(sql: str, **overrides) -> str:
+    """`statement` for the jobs without date bounds: every row matches, and pages start at the first."""
+    return statement(sql, **{"bounds": "TRUE", "offset": 0} | overrides)

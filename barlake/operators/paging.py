@@ -31,9 +31,8 @@ from barlake.sources.store import symbol_rows
 
 # Largest offset + limit answered as a top-k; deeper pages use the rank index.
 TOP_K_ROWS = 100_000
-# Largest offset + limit of per-symbol pages answered with a per-group limit
-# (Spark's default threshold for inserting one before the shuffle).
-GROUP_LIMIT_ROWS = 1000
+# Spark's setting for the most rows of a per-group limit that it applies before a shuffle.
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def _ranked_page(rows: DataFrame, offset: int, limit: int) -> DataFrame:
@@ -52,7 +51,7 @@ def _ranked_page(rows: DataFrame, offset: int, limit: int) -> DataFrame:
         F.lit(offset + limit).cast("bigint").alias("page_hi"),
         F.lit(1).cast("bigint").alias("step"),
     )
-    return per_symbol_pages(index, pages).select("rank", *BAR_VALUES)
+    return per_symbol_pages(index, pages).select("rank", *BAR_VALUES).orderBy("rank")
 
 
 def stock_page(
@@ -94,7 +93,7 @@ def page_all_symbols(
     """
     limit, offset = page_args(limit, offset)
     rows = filter_bounds(bars, start, end, whole_end_day)
-    if offset + limit <= GROUP_LIMIT_ROWS:
+    if offset + limit <= int(bars.sparkSession.conf.get(GROUP_LIMIT_SETTING, "1000")):
         # A row-number filter this small becomes a partial per-group limit before
         # the shuffle, so every task sends at most offset + limit rows per symbol.
         number = F.row_number().over(Window.partitionBy("symbol").orderBy(*bar_order()))
@@ -199,13 +198,13 @@ def queryable_rows(bars: DataFrame, start=None, end=None) -> DataFrame:
 
 
 # SQL statements of what the page queries return, over a `minute_bars` view.
-# Placeholders: $order (bar order), $symbol (normalised, quoted), $start, $end
-# (DATE literals), $offset, $limit, $total_limit, $cap.
+# Placeholders: $order (bar order), $symbol (normalised, quoted), $bounds (of the
+# date), $start, $end (DATE literals), $offset, $limit, $total_limit, $cap.
 STOCK_PAGE_SQL = """
 SELECT rank, date, open, high, low, close, volume FROM (
   SELECT row_number() OVER (ORDER BY $order) AS rank, *
   FROM minute_bars
-  WHERE symbol = $symbol AND date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP))
+  WHERE symbol = $symbol AND $bounds)
 WHERE rank > $offset AND rank <= $offset + $limit
 """
 
@@ -222,7 +221,7 @@ PAGES_OF_ALL_SYMBOLS_SQL = """
 SELECT symbol, rank, date, open, high, low, close, volume FROM (
   SELECT row_number() OVER (PARTITION BY symbol ORDER BY $order) AS rank, *
   FROM minute_bars
-  WHERE date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP))
+  WHERE $bounds)
 WHERE rank > $offset AND rank <= $offset + $limit
 """
 
@@ -230,7 +229,7 @@ NUMBERED_PAGE_SQL = """
 SELECT rank, CAST($page AS INTEGER) AS page, date, open, high, low, close, volume FROM (
   SELECT row_number() OVER (ORDER BY $order) AS rank, *
   FROM minute_bars
-  WHERE symbol = $symbol AND date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP))
+  WHERE symbol = $symbol AND $bounds)
 WHERE rank > ($page - 1) * 5000 AND rank <= ($page - 1) * 5000 + least(5000, $cap - ($page - 1) * 5000)
 """
 
@@ -238,7 +237,7 @@ PAGE_WALK_SQL = """
 SELECT rank, CAST((rank - 1) // 5000 + 1 AS INTEGER) AS page, date, open, high, low, close, volume FROM (
   SELECT row_number() OVER (ORDER BY $order) AS rank, *
   FROM minute_bars
-  WHERE symbol = $symbol AND date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP))
+  WHERE symbol = $symbol AND $bounds)
 WHERE rank <= $cap
 """
 
@@ -246,7 +245,7 @@ PAGE_PLAN_SQL = """
 WITH n AS (
   SELECT symbol, least($total_limit, count(*)) AS total_rows
   FROM minute_bars
-  WHERE date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP)
+  WHERE $bounds
   GROUP BY symbol),
 p AS (SELECT symbol, total_rows, CAST(greatest(1, ceil(total_rows / 5000)) AS INTEGER) AS total_pages FROM n)
 SELECT symbol, CAST(page AS INTEGER) AS page, CAST(total_rows AS BIGINT) AS total_rows, total_pages,
@@ -258,6 +257,6 @@ FROM p, range(1, total_pages + 1) AS r(page)
 QUERYABLE_ROWS_SQL = """
 SELECT symbol, count(*) AS row_count, CAST(least(2000000, greatest(1, count(*))) AS BIGINT) AS max_limit
 FROM minute_bars
-WHERE date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP)
+WHERE $bounds
 GROUP BY symbol
 """

@@ -198,6 +198,8 @@ def per_symbol_pages(index: RankIndex, pages: DataFrame) -> DataFrame:
 
 # Ranks per block when many pages of one symbol are answered together.
 BLOCK = 4096
+# Pages that one copy of a block serves.
+BLOCK_PAGES = 16
 
 
 def blocked_pages(index: RankIndex, pages: DataFrame, key: str) -> DataFrame:
@@ -206,7 +208,8 @@ def blocked_pages(index: RankIndex, pages: DataFrame, key: str) -> DataFrame:
     `pages` has columns `key`, symbol, page_lo, page_hi and step. Both sides
     are cut into blocks of BLOCK ranks and joined on (symbol, block), so the
     work per page is bounded by its length plus two blocks, never by the
-    symbol's size or by how many pages ask for the same symbol.
+    symbol's size. A block that many pages ask for is copied once for every
+    BLOCK_PAGES of them, and each copy serves its share in a task of its own.
     """
     b = F.lit(BLOCK).cast("bigint")
     rows = index.rows.withColumn(
@@ -217,7 +220,10 @@ def blocked_pages(index: RankIndex, pages: DataFrame, key: str) -> DataFrame:
         "block",
         F.explode(F.sequence(F.floor((F.col("page_lo") - 1) / b), F.floor((F.col("page_hi") - 1) / b))),
     )
-    joined = rows.join(wanted, ["symbol", "block"])
+    shares = wanted.groupBy("symbol", "block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_PAGES).alias("shares"))
+    rows = rows.join(shares, ["symbol", "block"]).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    wanted = wanted.join(shares, ["symbol", "block"]).withColumn("share", F.pmod(F.xxhash64(key), F.col("shares")))
+    joined = rows.drop("shares").join(wanted.drop("shares"), ["symbol", "block", "share"]).drop("share")
     block_lo = F.col("block") * b + 1
     block_hi = (F.col("block") + 1) * b
     return expand_ranks(

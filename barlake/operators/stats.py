@@ -115,7 +115,7 @@ SYMBOL_STATS_SQL = """
 SELECT $symbol AS symbol, min(date) AS min_date, max(date) AS max_date, count(*) AS row_count,
        min(low) AS min_price, max(high) AS max_price
 FROM minute_bars
-WHERE symbol = $symbol AND date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP)
+WHERE symbol = $symbol AND $bounds
 HAVING count(*) > 0
 """
 
@@ -123,7 +123,7 @@ ALL_SYMBOL_STATS_SQL = """
 SELECT symbol, min(date) AS min_date, max(date) AS max_date, count(*) AS row_count,
        min(low) AS min_price, max(high) AS max_price
 FROM minute_bars
-WHERE date >= CAST($start AS TIMESTAMP) AND date <= CAST($end AS TIMESTAMP)
+WHERE $bounds
 GROUP BY symbol
 """
 

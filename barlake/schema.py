@@ -44,6 +44,10 @@ class StoreUnavailable(RuntimeError):
     """The bar store is missing or holds no data file."""
 
 
+class IncompleteDelivery(Exception):
+    """A delivered file's text has not arrived."""
+
+
 class NoUsableFiles(RuntimeError):
     """An ingest found no bar file it could load, so it refuses to write."""
 

@@ -82,6 +82,15 @@ def _drop_cr(text: Column) -> Column:
     return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
+def lines_of(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, int]:
+    """Landing lines between the lowest and highest id of `files`, and the number of files.
+
+    The bounds are literals, so the Parquet scan skips row groups of other deliveries.
+    """
+    ids = files.agg(F.min("file_id"), F.max("file_id"), F.count(F.lit(1))).first()
+    return (lines.where(F.col("file_id").between(ids[0], ids[1])) if ids[2] else lines.limit(0)), ids[2]
+
+
 def file_headers(files: DataFrame, lines: DataFrame, delivery: str | None = None) -> tuple[DataFrame, int]:
     """Bar files with their header (lower-cased names, field count, six column positions), and the file count.
 
@@ -90,7 +99,7 @@ def file_headers(files: DataFrame, lines: DataFrame, delivery: str | None = None
     for each bar column, and missing_columns.
     """
     chosen = bar_files(files, delivery)
-    n_files = chosen.count()
+    lines, n_files = lines_of(lines, chosen)
     first = lines.where(F.col("line_no") == 1).select("file_id", _drop_cr(F.col("text")).alias("_h"))
     names = F.transform(F.split(F.col("_h"), ",", -1), lambda c: F.lower(strip_quotes(c)))
     firsts = first.join(_small(chosen.select("file_id"), n_files), "file_id", "left_semi")
@@ -113,10 +122,11 @@ def bar_cells(files: DataFrame, lines: DataFrame, delivery: str | None = None) -
     Columns: file_id, delivery, path, symbol, line_no, n_fields (header),
     row_fields, missing_columns, and date, open, high, low, close, volume.
     """
-    headers, n_files = file_headers(files, lines, delivery)
+    headers, _ = file_headers(files, lines, delivery)
     meta = headers.select(
         "file_id", "delivery", "path", "symbol", "n_fields", "missing_columns", *[f"pos_{c}" for c in BAR_VALUES]
     )
+    lines, n_files = lines_of(lines, bar_files(files, delivery))
     data = lines.where(F.col("line_no") >= 2).join(_small(meta, n_files), "file_id")
     cells = F.split(_drop_cr(F.col("text")), ",", -1)
     data = data.withColumn("_cells", cells).withColumn("row_fields", F.size("_cells").cast("int"))

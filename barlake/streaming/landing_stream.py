@@ -28,7 +28,7 @@ LANDING_FILES_SCHEMA = (
 def start_landing_stream(
     spark: SparkSession,
     arrivals: str,
-    lines: DataFrame,
+    lines: str,
     root: str,
     checkpoint: str,
     available_now: bool = True,
@@ -36,7 +36,8 @@ def start_landing_stream(
 ) -> StreamingQuery:
     """Start the ingest stream over the arrival folder `arrivals`.
 
-    `lines` is the landing-lines table the delivered files' text is read from.
+    `lines` is the path of the landing-lines table, which every batch reads anew:
+    the text of later deliveries arrives after the stream has started.
     With `available_now` the stream processes what has arrived and stops;
     otherwise it keeps polling. The stream's own checkpoint lives at
     `checkpoint`, a folder on shared storage.
@@ -48,7 +49,7 @@ def start_landing_stream(
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(batch.sparkSession, batch, lines, root)
+        apply_deliveries(batch.sparkSession, batch, batch.sparkSession.read.parquet(lines), root)
 
     writer = arrived.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -65,9 +65,9 @@ def test_chart_of_small_series(small_bars):
 
 
 def test_rank_index_path_equals_top_k_path(small_bars, monkeypatch):
-    top = [tuple(r) for r in paging.stock_page(small_bars, "alpha", limit=4, offset=1).orderBy("rank").collect()]
+    top = [tuple(r) for r in paging.stock_page(small_bars, "alpha", limit=4, offset=1).collect()]
     monkeypatch.setattr(paging, "TOP_K_ROWS", 0)
-    ranked = [tuple(r) for r in paging.stock_page(small_bars, "alpha", limit=4, offset=1).orderBy("rank").collect()]
+    ranked = [tuple(r) for r in paging.stock_page(small_bars, "alpha", limit=4, offset=1).collect()]
     assert top == ranked
 
 

@@ -18,12 +18,11 @@ EVERY = {"delivery_filter": "TRUE"}
 CASES = [
     ("stock_page", jobs.stock_page, paging.STOCK_PAGE_SQL, {}),
     ("whole_day_page", jobs.whole_day_page, paging.WHOLE_DAY_PAGE_SQL, {}),
-    ("stock_page_all_symbols", jobs.stock_page_all_symbols, paging.PAGES_OF_ALL_SYMBOLS_SQL,
-     {"limit": jobs.ALL_LIMIT, "offset": jobs.ALL_OFFSET, "every": True}),
-    ("numbered_page", jobs.numbered_page, paging.NUMBERED_PAGE_SQL, {}),
-    ("page_walk", jobs.page_walk, paging.PAGE_WALK_SQL, {"cap": jobs.WALK_LIMIT}),
-    ("page_plan", jobs.page_plan, paging.PAGE_PLAN_SQL, {"every": True}),
-    ("all_symbol_stats", jobs.all_symbol_stats, stats.ALL_SYMBOL_STATS_SQL, {"every": True}),
+    ("stock_page_all_symbols", jobs.stock_page_all_symbols, paging.PAGES_OF_ALL_SYMBOLS_SQL, {"unbounded": True}),
+    ("numbered_page", jobs.numbered_page, paging.NUMBERED_PAGE_SQL, {"unbounded": True}),
+    ("page_walk", jobs.page_walk, paging.PAGE_WALK_SQL, {"unbounded": True}),
+    ("page_plan", jobs.page_plan, paging.PAGE_PLAN_SQL, {"unbounded": True}),
+    ("all_symbol_stats", jobs.all_symbol_stats, stats.ALL_SYMBOL_STATS_SQL, {"unbounded": True}),
     ("list_symbols", jobs.list_symbols, stats.LIST_SYMBOLS_SQL, {}),
     ("preview", jobs.preview, stats.PREVIEW_SQL, {}),
     ("row_contract", jobs.row_contract, quality.ROW_CONTRACT_SQL, {}),
@@ -32,8 +31,7 @@ CASES = [
     ("labelled_bars", jobs.labelled_bars, quality.LABELLED_BARS_SQL, {}),
     ("chart_series", jobs.chart_series, charts.CHART_SERIES_SQL, {}),
     ("summary_documents", jobs.summary_documents, documents.SUMMARY_DOCUMENTS_SQL, {}),
-    ("page_document", jobs.page_document, documents.PAGE_DOCUMENTS_SQL,
-     {"limit": jobs.DOC_LIMIT, "offset": jobs.DOC_OFFSET, "every": True}),
+    ("page_document", jobs.page_document, documents.PAGE_DOCUMENTS_SQL, {"unbounded": True}),
     ("request_status", jobs.request_status, requests.REQUEST_STATUS_SQL, {}),
     ("request_pages", jobs.request_pages, requests.REQUEST_PAGES_SQL, {}),
     ("request_stats", jobs.request_stats, requests.REQUEST_STATS_SQL, {}),
@@ -76,7 +74,7 @@ def test_job_matches_sql(spark, folder_and_db, name, job, sql, overrides):
     folder, con = folder_and_db
     got = Counter(norm(tuple(r)) for r in job(spark, folder).collect())
     overrides = dict(overrides)
-    fill = jobs.every_symbol_statement if overrides.pop("every", False) else jobs.statement
+    fill = jobs.unbounded_statement if overrides.pop("unbounded", False) else jobs.statement
     want = Counter(norm(tuple(r)) for r in con.execute(fill(sql, **overrides)).fetchall())
     assert got == want
 

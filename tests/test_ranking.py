@@ -42,6 +42,12 @@ def as_key(values):
     return tuple(None if pd.isna(v) else v for v in values)
 
 
+@pytest.fixture(autouse=True)
+def default_group_limit(spark):
+    yield
+    spark.conf.unset(paging.GROUP_LIMIT_SETTING)
+
+
 @pytest.fixture(scope="module")
 def bars(spark):
     rows = random_bars()
@@ -49,8 +55,8 @@ def bars(spark):
 
 
 @pytest.mark.parametrize("group_limit", [1000, 0], ids=["group-limit", "rank-index"])
-def test_pages_of_all_symbols_match_brute_force(bars, monkeypatch, group_limit):
-    monkeypatch.setattr(paging, "GROUP_LIMIT_ROWS", group_limit)
+def test_pages_of_all_symbols_match_brute_force(bars, group_limit):
+    bars[0].sparkSession.conf.set(paging.GROUP_LIMIT_SETTING, group_limit)
     df, rows = bars
     want = brute_ranked(rows)
     want = want[(want["rank"] > 5) & (want["rank"] <= 5 + 300)]
@@ -130,8 +136,8 @@ def test_rank_index_spans_every_copy_once(bars):
         assert (r.n, r.lo, r.hi) == (counts[r.symbol], 1, counts[r.symbol])
 
 
-def test_many_null_time_rows_are_ranked_across_partitions(spark, monkeypatch):
-    monkeypatch.setattr(paging, "GROUP_LIMIT_ROWS", 0)
+def test_many_null_time_rows_are_ranked_across_partitions(spark):
+    spark.conf.set(paging.GROUP_LIMIT_SETTING, 0)
     rnd = random.Random(11)
     rows = [(None, float(rnd.randint(0, 300)), rnd.choice([1.0, None]), 0.5, float(i % 7), i % 13, "HOT")
             for i in range(3000)]
