@@ -298,6 +298,11 @@ def union_by_name(spark, folder):
     return ingest.union_by_name(files, lines, first_delivery(files))
 
 
+def delivery_table(spark, folder):
+    files, lines = _landing(spark, folder)
+    return ingest.delivery_table(files, lines, first_delivery(files))
+
+
 def isolated_ingest(spark, folder):
     files, lines = _landing(spark, folder)
     return ingest.isolated_ingest(files, lines, first_delivery(files))

@@ -17,13 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.schema import BAR_COLUMNS, HeaderMismatch
+from barlake.functions.cells import DECIMAL_PATTERN, PARSERS, parse_time, strip_quotes
+from barlake.schema import BAR_COLUMNS, BAR_VALUES, HeaderMismatch
 from barlake.sources.landing import (
     TYPED_LINES_SQL_CTE,
     _small,
     bar_cells,
     bar_files,
     file_headers,
+    lines_of,
     typed_cells,
 )
 
@@ -184,6 +186,28 @@ def delivery_plan(bars: DataFrame, files: DataFrame, lines: DataFrame, delivery:
     )
 
 
+def delivery_table(files: DataFrame, lines: DataFrame, delivery: str) -> DataFrame:
+    """All data lines of a delivery's bar files as one table with every column that any of them has.
+
+    Columns are matched by name, whatever their case and order; a file without
+    one gives null. The bar columns are typed, further ones (such as `oi`)
+    stay text and follow in order of name. Only the distinct headers, which
+    are few, are collected.
+    """
+    found = {name for names in header_sets(files, lines, delivery) for name in names}
+    further = sorted(found - set(BAR_COLUMNS) - {""})
+    headers, n_files = file_headers(files, lines, delivery)
+    lines, _ = lines_of(lines, bar_files(files, delivery))
+    rows = lines.where("line_no >= 2").join(_small(headers.select("file_id", "symbol", "header"), n_files), "file_id")
+    cells = F.split(F.regexp_replace("text", "\r$", ""), ",", -1)
+
+    def cell(name: str):
+        return strip_quotes(F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1))
+
+    bars = [PARSERS[name](cell(name)).alias(name) for name in BAR_VALUES]
+    return rows.withColumn("cells", cells).select(*bars, "symbol", *[cell(name).alias(name) for name in further])
+
+
 def csv_infer_scan(files: DataFrame, lines: DataFrame, delivery: str) -> DataFrame:
     """Every source column of a delivery's bar files with a type inferred per file and column.
 
@@ -194,8 +218,6 @@ def csv_infer_scan(files: DataFrame, lines: DataFrame, delivery: str) -> DataFra
     text, and the cell typed as value_long, value_double or value_time (only
     the inferred one is filled).
     """
-    from barlake.functions.cells import DECIMAL_PATTERN, parse_time
-
     headers, n_files = file_headers(files, lines, delivery)
     first = lines.where(F.col("line_no") == 1).join(
         _small(headers.select("file_id", "path"), n_files), "file_id"
@@ -203,7 +225,7 @@ def csv_infer_scan(files: DataFrame, lines: DataFrame, delivery: str) -> DataFra
     names = first.select(
         "file_id",
         "path",
-        F.posexplode(F.split(F.regexp_replace("text", "\r$", ""), ",", -1)).alias("pos", "column"),
+        F.posexplode(F.transform(F.split(F.regexp_replace("text", "\r$", ""), ",", -1), strip_quotes)).alias("pos", "column"),
     )
     data = lines.where(F.col("line_no") >= 2).join(
         _small(headers.select("file_id"), n_files), "file_id", "left_semi"
@@ -211,7 +233,7 @@ def csv_infer_scan(files: DataFrame, lines: DataFrame, delivery: str) -> DataFra
     cells = data.select(
         "file_id",
         "line_no",
-        F.posexplode(F.split(F.regexp_replace("text", "\r$", ""), ",", -1)).alias("pos", "text"),
+        F.posexplode(F.transform(F.split(F.regexp_replace("text", "\r$", ""), ",", -1), strip_quotes)).alias("pos", "text"),
     )
     text = F.col("text")
     nonempty = text != ""

@@ -203,3 +203,23 @@ def test_documents_served_from_the_written_catalog(spark, land, tmp_path):
     served = documents.documents_from_catalog(store_jobs.read_catalog(spark, store_jobs.StoreLayout(root)))
     scanned = documents.summary_documents(store)
     assert sorted(map(str, served.collect())) == sorted(map(str, scanned.collect()))
+
+
+def test_delivery_table_keeps_every_column_and_strict_union_needs_equal_ones(spark):
+    plain = "date,open,high,low,close,volume\n2024-01-09 09:15:00,1,2,0.5,1.5,10\n"
+    more = 'OI,"Date",open,high,low,close,volume\r\n"7",2024-01-09 09:15:00,"1",2,0.5,1.5,10\r\n'
+    files, lines = landing_tables(spark, {f"{D1}/A_minute.csv": plain, f"{D1}/B_minute.csv": more})
+    table = ingest.delivery_table(files, lines, D1)
+    assert table.columns == ["date", "open", "high", "low", "close", "volume", "symbol", "oi"]
+    assert sorted((r.symbol, r.open, r.volume, r.oi) for r in table.collect()) == [("A", 1.0, 10, None), ("B", 1.0, 10, "7")]
+    with pytest.raises(HeaderMismatch):
+        ingest.union_by_name(files, lines, D1)
+    files, lines = landing_tables(spark, {f"{D1}/A_minute.csv": plain, f"{D1}/B_minute.csv": plain})
+    assert ingest.union_by_name(files, lines, D1).count() == 2
+
+
+def test_inferred_types_ignore_quotes(spark):
+    text = '"date","open"\n"2024-01-09 09:15:00","1.5"\n'
+    files, lines = landing_tables(spark, {f"{D1}/A_minute.csv": text})
+    found = {r.column: r.inferred_type for r in ingest.csv_infer_scan(files, lines, D1).collect()}
+    assert found == {"date": "timestamp_ntz", "open": "double"}
