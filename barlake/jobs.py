@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.ordering import BAR_ORDER_SQL
 from barlake.functions.symbols import OUTER_WS_SQL_PATTERN, normalise_symbol_text
-from barlake.operators import charts, documents, paging, quality, requests, stats
+from barlake.operators import charts, daily, documents, paging, quality, requests, stats
 from barlake.plans import ingest, store_jobs
 from barlake.schema import BAR_VALUES
 from barlake.sources import landing
@@ -166,6 +166,18 @@ def unreachable_symbols(spark, folder):
     return quality.unreachable_symbols(bars(spark, folder))
 
 
+def daily_bars(spark, folder):
+    return daily.daily_bars(bars(spark, folder))
+
+
+def session_coverage(spark, folder):
+    return daily.session_coverage(bars(spark, folder))
+
+
+def index_beta(spark, folder):
+    return daily.index_beta(bars(spark, folder))
+
+
 def chart_series(spark, folder):
     return charts.chart_series(bars(spark, folder))
 
@@ -303,6 +315,19 @@ def delivery_table(spark, folder):
     return ingest.delivery_table(files, lines, first_delivery(files))
 
 
+def wide_delivery_table(spark, folder):
+    """Store the first delivery as one table with every source column, then read it back."""
+    files, lines = _landing(spark, folder)
+    return ingest.wide_delivery_table(files, lines, first_delivery(files), run_folder(spark, "wide-delivery"))
+
+
+def delivery_changes(spark, folder):
+    """What each delivery would change; its lines are parsed once, into a table of their own."""
+    files, lines = _landing(spark, folder)
+    typed = landing.typed_bars(files, lines).select("file_id", "delivery", "symbol", *BAR_VALUES, "bad")
+    return ingest.delivery_changes(bars(spark, folder), files, lines, _written(typed, "typed-rows"))
+
+
 def isolated_ingest(spark, folder):
     files, lines = _landing(spark, folder)
     return ingest.isolated_ingest(files, lines, first_delivery(files))

@@ -208,6 +208,54 @@ def delivery_table(files: DataFrame, lines: DataFrame, delivery: str) -> DataFra
     return rows.withColumn("cells", cells).select(*bars, "symbol", *[cell(name).alias(name) for name in further])
 
 
+def wide_delivery_table(files: DataFrame, lines: DataFrame, delivery: str, path: str) -> DataFrame:
+    """Write `delivery_table` to `path`, one folder per symbol, and read it back.
+
+    Open interest (`oi`) is typed like the volume and is there even if no file has
+    it. Empty cells of further columns are null.
+    """
+    table = delivery_table(files, lines, delivery)
+
+    def column(name: str):
+        return F.col("`" + name.replace("`", "``") + "`")
+
+    oi = PARSERS["volume"](F.col("oi")) if "oi" in table.columns else F.lit(None).cast("bigint")
+    further = [F.nullif(column(c), F.lit("")).alias(c) for c in table.columns if c not in (*BAR_COLUMNS, "oi")]
+    wide = table.select(*BAR_VALUES, oi.alias("oi"), "symbol", *further)
+    wide.repartitionByRange("symbol", "date").write.partitionBy("symbol").parquet(path)
+    return wide.sparkSession.read.schema(wide.schema).parquet(path).select(*map(column, wide.columns))
+
+
+def delivery_changes(bars: DataFrame, files: DataFrame, lines: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """Every minute that a delivery would add to the stored bars, remove from them or restate.
+
+    Only symbols with a usable file in the delivery take part, as only theirs are
+    replaced. A version is a distinct set of values at one minute; repeated rows
+    and rows without a time do not count. `typed` is as in `file_outcomes`.
+    """
+    outcomes = file_outcomes(files, lines, None, typed)
+    sides = [F.lit(side).cast("bigint") for side in (0, 1)]
+    delivered = usable_rows(files, lines, outcomes, None, typed).select(
+        "delivery", "symbol", *BAR_VALUES, sides[0].alias("stored"), sides[1].alias("delivered")
+    )
+    replaced = outcomes.where(F.col("status") == "ok").select("delivery", "symbol").distinct()
+    stored = bars.join(replaced, "symbol").select(
+        "delivery", "symbol", *BAR_VALUES, sides[1].alias("stored"), sides[0].alias("delivered")
+    )
+    versions = delivered.union(stored).where(F.col("date").isNotNull()).groupBy("delivery", "symbol", *BAR_VALUES).agg(
+        F.max("stored").alias("stored"), F.max("delivered").alias("delivered")
+    )
+    minutes = versions.groupBy("delivery", "symbol", "date").agg(
+        F.sum("stored").alias("stored_versions"),
+        F.sum("delivered").alias("delivered_versions"),
+        F.bool_or(F.col("stored") != F.col("delivered")).alias("differs"),
+    )
+    change = F.when(F.col("stored_versions") == 0, "added").when(F.col("delivered_versions") == 0, "removed").otherwise("changed")
+    return minutes.where("differs").select(
+        "delivery", "symbol", "date", change.alias("change"), "stored_versions", "delivered_versions"
+    )
+
+
 def csv_infer_scan(files: DataFrame, lines: DataFrame, delivery: str) -> DataFrame:
     """Every source column of a delivery's bar files with a type inferred per file and column.
 
@@ -335,6 +383,25 @@ FROM b FULL JOIN d ON b.symbol = d.symbol
 """
 )
 
+DELIVERY_CHANGES_SQL = (
+    "WITH "
+    + OUTCOMES_SQL_CTE
+    + """,
+p AS (SELECT DISTINCT delivery, symbol FROM ok_rows),
+n AS (SELECT DISTINCT delivery, symbol, date, open, high, low, close, volume FROM ok_rows WHERE date IS NOT NULL),
+s AS (SELECT DISTINCT p.delivery, b.symbol, date, open, high, low, close, volume
+      FROM minute_bars b JOIN p ON p.symbol = b.symbol WHERE date IS NOT NULL),
+x AS ((SELECT * FROM n EXCEPT SELECT * FROM s) UNION ALL (SELECT * FROM s EXCEPT SELECT * FROM n)),
+k AS (SELECT DISTINCT delivery, symbol, date FROM x),
+sn AS (SELECT delivery, symbol, date, count(*) AS c FROM s GROUP BY ALL),
+nn AS (SELECT delivery, symbol, date, count(*) AS c FROM n GROUP BY ALL)
+SELECT delivery, symbol, date,
+       CASE WHEN sn.c IS NULL THEN 'added' WHEN nn.c IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(sn.c, 0) AS stored_versions, coalesce(nn.c, 0) AS delivered_versions
+FROM k LEFT JOIN sn USING (delivery, symbol, date) LEFT JOIN nn USING (delivery, symbol, date)
+"""
+)
+
 # The store after applying one delivery: delivered symbols take their usable rows.
 STORE_AFTER_DELIVERY_SQL = (
     "WITH "

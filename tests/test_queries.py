@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from barlake import jobs
-from barlake.operators import charts, documents, paging, quality, requests, stats
+from barlake.operators import charts, daily, documents, paging, quality, requests, stats
 from barlake.plans import ingest
 from barlake.sources import landing
 
@@ -43,6 +43,18 @@ CASES = [
     ("all_deliveries_report", jobs.all_deliveries_report, ingest.ALL_DELIVERIES_REPORT_SQL, EVERY),
     ("delivery_plan", jobs.delivery_plan, ingest.DELIVERY_PLAN_SQL, {}),
     ("clean_rebuild", jobs.clean_rebuild, ingest.ISOLATED_INGEST_SQL, {}),
+    ("daily_bars", jobs.daily_bars, daily.DAILY_BARS_SQL, {}),
+    ("session_coverage", jobs.session_coverage, daily.SESSION_COVERAGE_SQL, {}),
+    ("index_beta", jobs.index_beta, daily.INDEX_BETA_SQL, {}),
+    ("delivery_changes", jobs.delivery_changes, ingest.DELIVERY_CHANGES_SQL, EVERY),
+    ("csv_scan", jobs.csv_scan, landing.CSV_SCAN_SQL, {}),
+    ("load_profile", jobs.load_profile, ingest.LOAD_PROFILE_SQL, {}),
+    ("ohlcv_projection", jobs.ohlcv_projection, quality.OHLCV_PROJECTION_SQL, {}),
+    ("queryable_rows", jobs.queryable_rows, paging.QUERYABLE_ROWS_SQL, {"unbounded": True}),
+    ("request_symbol_resolution", jobs.request_symbol_resolution, requests.REQUEST_SYMBOL_RESOLUTION_SQL, {}),
+    ("stats_endpoint", jobs.stats_endpoint, documents.STATS_DOCUMENT_SQL, {}),
+    ("date_range_endpoint", jobs.date_range_endpoint, documents.DATE_RANGE_DOCUMENT_SQL, {}),
+    ("dashboard_open", jobs.dashboard_open, documents.DASHBOARD_OPEN_SQL, {}),
 ]
 
 

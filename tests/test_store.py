@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.plans import store_jobs
 from barlake.schema import BAR_SCHEMA, StoreUnavailable
@@ -60,6 +61,17 @@ def test_symbol_overwrite_twice_equals_once(spark, odd_bars, tmp_path):
     assert read_store(spark, path).count() == 3 * (len(SYMBOLS) - 1) + 1
 
 
+def test_a_rebuild_drops_old_symbols_and_a_failed_one_leaves_the_store(spark, odd_bars, tmp_path):
+    path = str(tmp_path / "bars")
+    store_jobs.full_rebuild(odd_bars, path)
+    broken = odd_bars.withColumn("symbol", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        store_jobs.partitioned_write(broken, path)
+    assert read_store(spark, path).count() == odd_bars.count()
+    store_jobs.full_rebuild(read_store(spark, path).where("symbol = '007'"), path)
+    assert {r.symbol for r in read_store(spark, path).collect()} == {"007"}
+
+
 def test_bounded_lookups_on_a_written_store_push_day_bounds(spark, data_dir, tmp_path):
     import datetime as dt
 
