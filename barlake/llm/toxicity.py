@@ -4,7 +4,7 @@ A document is toxic if any of its sentences is. Each sentence gets a
 probability from a linear model over hashed words and beginnings of words, and
 noisy-or combines them: the document is clean with the product of the
 probabilities that its sentences are. Only labels of documents are learned
-from, yet the fitted model says which sentences offend. Words that are no more
+from, yet the fitted model says which sentences offend. Words that are not much more
 common in toxic documents get no weight, so rare words cannot explain a label.
 
 The model is fitted on a bounded sample of labelled documents (`SAMPLE`,
@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 
 from barlake.llm.labelled import held_out, labelled_sample
 from barlake.llm.words import NON_ALNUM, slices, utf8, words_of
+from barlake.workspace import run_folder
 
 SAMPLE, MAX_CHARS = 8000, 20_000
 BITS = 18
 PREFIXES = (3, 4, 5, 6, 8)
-#: A feature needs so many toxic documents, and this share of the documents that it occurs in (three clean ones added).
-LEAST, SHARE = 3, 0.4
+#: A feature needs so many toxic documents, and must occur so many times as often in them as in clean ones (with one more).
+LEAST, FAVOUR = 3, 3
 ROUNDS, RATE, DECAY = 120, 1.0, 1e-5
 ENDS = np.isin(np.arange(256), list(b".!?\n"))
 SCHEMA = "doc_id long, score double, sentences array<struct<begin: int, end: int, score: double>>"
@@ -72,27 +73,76 @@ def _noisy_or(bags: Bags, chances: np.ndarray, n: int) -> np.ndarray:
     return 1 - np.exp(np.bincount(bags.row, np.log1p(-np.minimum(chances, 1 - 1e-12)), n))
 
 
+def telling_features(drawn: DataFrame) -> np.ndarray:
+    """Which hashed features toxic documents favour, by counts of labelled documents (text, label)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            bags, label = sentences_of(batch.column("text")), np.asarray(batch.column("label")).astype(bool)
+            toxic, clean = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS, np.int64)
+            for kind in bags.features:
+                pairs = np.unique(kind.astype(np.int64) * len(label) + bags.row[bags.sentence])
+                marked = label[pairs % len(label)]
+                toxic += np.bincount(pairs[marked] // len(label), minlength=1 << BITS)
+                clean += np.bincount(pairs[~marked] // len(label), minlength=1 << BITS)
+            seen = np.flatnonzero(toxic + clean)
+            yield pa.record_batch([pa.array(x) for x in (seen, toxic[seen], clean[seen])], ["feature", "toxic", "clean"])
+
+    counts = drawn.mapInArrow(count, "feature long, toxic long, clean long").groupBy("feature")
+    sums = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("feature > 0")
+    n_toxic, n_clean = drawn.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0)).first()
+    more_often = F.col("toxic") * n_clean > FAVOUR * (F.col("clean") + 1) * n_toxic
+    favoured = sums.where((F.col("toxic") >= LEAST) & more_often)
+    keep = np.zeros(1 << BITS, bool)
+    keep[favoured.select("feature").toPandas()["feature"].to_numpy(int)] = True
+    return keep
+
+
+def telling_bags(drawn: DataFrame, keep: np.ndarray) -> DataFrame:
+    """For slices of the labelled documents: labels, weights, each sentence's text, and the kept features with their sentences."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            bags = sentences_of(batch.column("text"))
+            kind, word = np.nonzero(keep[bags.features])
+            columns = [np.asarray(batch.column("label")), np.asarray(batch.column("weight"))]
+            columns += [x.astype(np.int32) for x in (bags.row, bags.features[kind, word], bags.sentence[word])]
+            yield pa.record_batch([pa.array([x]) for x in columns], ["label", "weight", "row", "feature", "sentence"])
+
+    schema = "label array<int>, weight array<double>, row array<int>, feature array<int>, sentence array<int>"
+    return drawn.select("text", "label", "weight").mapInArrow(reduce, schema)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, max_chars: int = MAX_CHARS) -> tuple[np.ndarray, float]:
-    """Weights of the hashed features and the bias, from labels (doc_id, toxic) of documents (doc_id, text)."""
-    drawn = labelled_sample(docs.withColumn("text", F.lower("text")), labels, "toxic", sample, max_chars).toPandas()
+    """Weights of the hashed features and the bias, from labels (doc_id, toxic) of documents (doc_id, text).
+
+    The sample is written to the shared folder and cut into words inside tasks;
+    only the features that tell toxic documents reach the driver.
+    """
+    spark, path = docs.sparkSession, run_folder(docs.sparkSession, "toxicity-sample")
+    labelled_sample(docs.withColumn("text", F.lower("text")), labels, "toxic", sample, max_chars).write.parquet(path)
+    drawn = spark.read.parquet(path)
+    parts = telling_bags(drawn, telling_features(drawn)).toPandas()
+    label, stress = (np.concatenate([*parts[c], np.zeros(0)]) for c in ("label", "weight"))
     weights = np.zeros(1 << BITS, np.float32)
-    share = float(np.average(drawn["label"], weights=drawn["weight"])) if len(drawn) else 0.0
+    share = float(np.average(label, weights=stress)) if len(label) else 0.0
     if share in (0.0, 1.0):
         return weights, -30.0 if share == 0 else 30.0
-    bags = sentences_of(pa.array(drawn["text"], pa.string()))
-    label, n = drawn["label"].to_numpy(bool), len(drawn)
-    bags = _telling(bags, label)
-    inside = bags.features.any(axis=0)
-    features, sentence = bags.features[:, inside], bags.sentence[inside]
-    stress = drawn["weight"].to_numpy() / drawn["weight"].sum()
+
+    def numbered(name: str, of: str) -> np.ndarray:
+        firsts = np.cumsum([0, *map(len, parts[of])])[:-1]
+        return np.concatenate([x + first for x, first in zip(parts[name], firsts, strict=True)])
+
+    row, sentence, feature = numbered("row", "label"), numbered("sentence", "row"), np.concatenate([*parts["feature"]])
+    bags, n = Bags(feature[None], sentence, row, row[:0], row[:0]), len(label)
+    stress = stress / stress.sum()
     bias, start = -5.0, (5 / n) ** 2
     slope2, bias2 = np.full(len(weights), start), start
     for _ in range(ROUNDS):
-        chances = _chances(bags._replace(features=features, sentence=sentence), weights, bias)
+        chances = _chances(bags, weights, bias)
         whole = np.clip(_noisy_or(bags, chances, n), 1e-9, 1 - 1e-9)
-        slopes = (stress * np.where(label, -(1 - whole) / whole, 1.0))[bags.row] * chances
-        slope = sum(np.bincount(kind, slopes[sentence], len(weights)) for kind in features) + DECAY * weights
-        slope[0] = 0
+        slopes = (stress * np.where(label > 0, -(1 - whole) / whole, 1.0))[row] * chances
+        slope = np.bincount(feature, slopes[sentence], len(weights)) + DECAY * weights
         slope2 += slope**2
         weights -= (RATE * slope / np.sqrt(slope2)).astype(np.float32)
         bias2 += slopes.sum() ** 2
@@ -100,18 +150,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, max_c
     return weights, float(bias)
 
 
-def _telling(bags: Bags, label: np.ndarray) -> Bags:
-    """The bags with every feature emptied that toxic documents do not favour."""
-    toxic, clean = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    for kind in bags.features:
-        pairs = np.unique(kind.astype(np.int64) * len(label) + bags.row[bags.sentence])
-        marked = label[pairs % len(label)]
-        toxic += np.bincount(pairs[marked] // len(label), minlength=1 << BITS)
-        clean += np.bincount(pairs[~marked] // len(label), minlength=1 << BITS)
-    keep = (toxic >= LEAST) & (toxic > SHARE * (toxic + clean + 3))
-    return bags._replace(features=np.where(keep, np.arange(1 << BITS, dtype=np.int32), 0)[bags.features])
-
-
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], threshold: float = 0.5) -> DataFrame:
     """doc_id, score and the sentences at or above `threshold`, as character positions in the text."""
     spread = docs.sparkSession.sparkContext.broadcast(model)
