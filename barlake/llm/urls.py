@@ -6,9 +6,10 @@ leaves the rest to the shorter one. A URL without a rule is judged by the
 difference of its log-likelihoods per character, against a threshold that
 separates ruled URLs best which the models were not trained on.
 
-Counts cover all ruled URLs. They are summed in each task and by Spark in hashed
-tables of a fixed size (`BITS` for each order), so what reaches the driver is
-bounded however many URLs there are.
+Counts cover all ruled URLs. They stay in Spark tables keyed by the characters
+themselves, so the models grow with the URLs and no two contexts share a count.
+URLs are dealt into blocks; each block asks the tables once for every string of
+characters that it has, so strings which most URLs share are no burden.
 
 Defined results: a null URL, or one without `://`, has an empty host and path, no
 rule and the verdict `allow`; so has every unruled URL where no ruled URL was
@@ -22,10 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.words import mix, slices, utf8
+from barlake.llm.words import slices, utf8
+from barlake.workspace import run_folder
 
 #: Rules as (host and path, verdict). A host stands for its subdomains too; the longest rule that fits wins.
 RULES = [
@@ -35,7 +37,11 @@ RULES = [
     ("net/es/", "block"),
     ("net/fr/", "block"),
 ]
-ORDERS, BITS, TRUST = 6, 16, 4.0
+ORDERS, TRUST = 6, 4.0
+#: Bits of a character in a string of them: a byte plus 1, or 0 before the URL's begin.
+SYMBOL = 9
+#: A block has at most 2 to this power URLs.
+BLOCK_BITS = 12
 #: Width of the steps in which thresholds are tried.
 STEP = 0.02
 
@@ -59,69 +65,62 @@ def rule_of(host: str, path: str, rules: list[tuple[str, str]]) -> Column:
     return fits
 
 
-def _slots(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each order, the slot of every character's context and that of the context with the character; each character's URL."""
+def _strings(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every character with those before it, `ORDERS` in all and the character itself in the lowest bits; each one's URL."""
     data, offsets = utf8(urls)
-    raw = data[offsets[0] : offsets[-1]].astype(np.uint64) + np.uint64(1)
+    raw = data[offsets[0] : offsets[-1]].astype(np.int64) + 1
     rows = np.repeat(np.arange(len(urls)), np.diff(offsets))
     place = np.arange(len(raw)) - (offsets[:-1] - offsets[0])[rows]
-    context, contexts, joint = np.zeros(len(raw), np.uint64), [], []
+    strings = raw.copy()
+    for k in range(1, ORDERS):
+        before = np.zeros_like(raw)
+        before[k:] = raw[:-k]
+        strings |= np.where(place >= k, before, 0) << (SYMBOL * k)
+    return strings, rows
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "url"):
+        strings, rows = _strings(batch.column("url"))
+        blocks, classes = (np.asarray(batch.column(c))[rows] for c in ("block", "class"))
+        for block in np.unique(blocks):
+            mine = blocks == block
+            found, at = np.unique(strings[mine], return_inverse=True)
+            counts = [np.bincount(at[classes[mine] == k], minlength=len(found)) for k in (0, 1)]
+            yield pa.record_batch([pa.array(x) for x in (np.full(len(found), block), found, *counts)], ["block", "string", "n0", "n1"])
+
+
+def string_ratios(strings: DataFrame) -> DataFrame:
+    """For every string of `strings` (string, n0, n1): how much likelier its last character is in class 1 than in class 0, in nats.
+
+    Goes from the shortest context to the longest. Strings are distinct at each
+    order, so no context and no shorter string has more rows than there are bytes.
+    """
+    shorter = None
     for k in range(ORDERS):
-        if k:
-            before = np.zeros_like(raw)
-            before[k:] = raw[:-k]
-            context = context * np.uint64(257) + np.where(place >= k, before, 0)
-        base = k << BITS
-        contexts.append((mix(context * np.uint64(2 * ORDERS) + np.uint64(k)) >> np.uint64(64 - BITS)).astype(np.int64) + base)
-        joint.append((mix((context * np.uint64(257) + raw) * np.uint64(2 * ORDERS) + np.uint64(ORDERS + k)) >> np.uint64(64 - BITS)).astype(np.int64) + base)
-    return np.array(contexts), np.array(joint), rows
-
-
-def count_characters(urls: DataFrame) -> np.ndarray:
-    """Hashed counts of contexts and of contexts with the next character, from rows of url and class (0 or 1)."""
-    size = ORDERS << BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(4 * size, np.int64)
-        for batch in slices(batches, "url"):
-            contexts, joint, rows = _slots(batch.column("url"))
-            kind = np.asarray(batch.column("class"))[rows] * 2 * size
-            totals += np.bincount((contexts + kind).ravel(), minlength=4 * size)
-            totals += np.bincount((joint + kind + size).ravel(), minlength=4 * size)
-        slots = np.flatnonzero(totals)
-        for low in range(0, len(slots), 10_000):
-            part = slots[low : low + 10_000]
-            yield pa.record_batch([pa.array(part), pa.array(totals[part])], ["slot", "n"])
-
-    found = urls.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(4 * size)
-    out[found["slot"].to_numpy(int)] = found["n"]
-    return out.reshape(2, 2, size)
-
-
-def log_ratios(urls: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """How much likelier each URL is among class 1 than among class 0, in nats per character."""
-    contexts, joint, rows = _slots(urls)
-    chances = []
-    for seen in counts:
-        chance = np.full(len(rows), 1 / 256)
-        for context, both in zip(contexts, joint, strict=True):
-            chance = (seen[1][both] + TRUST * chance) / (np.maximum(seen[0][context], seen[1][both]) + TRUST)
-        chances.append(np.log(chance))
-    n = np.bincount(rows, minlength=len(urls))
-    return np.bincount(rows, chances[1] - chances[0], len(urls)) / np.maximum(n, 1)
-
-
-def with_log_ratio(urls: DataFrame, counts: np.ndarray) -> DataFrame:
-    """The rows of `urls`, whose schema stays, with their column `ratio` filled."""
-    spread = urls.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "url"):
-            ratio = pa.array(log_ratios(batch.column("url"), spread.value))
-            yield batch.set_column(batch.schema.get_field_index("ratio"), "ratio", ratio)
-
-    return urls.mapInArrow(score, urls.schema)
+        string = F.col("string").bitwiseAND(F.lit((1 << SYMBOL * (k + 1)) - 1))
+        counts = strings.groupBy(string.alias("string")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+        context = Window.partitionBy(F.shiftright("string", SYMBOL))
+        seen = counts.select("string", "n0", "n1", F.sum("n0").over(context).alias("of0"), F.sum("n1").over(context).alias("of1"))
+        if shorter is None:
+            seen = seen.withColumns({"p0": F.lit(1 / 256), "p1": F.lit(1 / 256)})
+        else:
+            seen = seen.withColumn("end", F.col("string").bitwiseAND(F.lit((1 << SYMBOL * k) - 1))).join(shorter.withColumnRenamed("string", "end"), "end")
+        chances = [((F.col(f"n{c}") + TRUST * F.col(f"p{c}")) / (F.col(f"of{c}") + TRUST)).alias(f"p{c}") for c in (0, 1)]
+        shorter = seen.select("string", *chances)
+    return shorter.select("string", (F.log("p1") - F.log("p0")).alias("nats"))
+
+
+def _score(urls: pa.Table, known: pa.Table) -> pa.Table:
+    """The rows of a block with their column `ratio` filled: the mean of their characters' ratios."""
+    strings, nats = (known.column(c).to_numpy() for c in ("string", "nats"))
+    order = np.argsort(strings)
+    strings, nats, ratios = strings[order], nats[order], [np.zeros(0)]
+    for batch in slices(iter(urls.to_batches()), "url"):
+        mine, rows = _strings(batch.column("url"))
+        sums = np.bincount(rows, nats[np.searchsorted(strings, mine)], len(batch))
+        ratios.append(sums / np.maximum(np.bincount(rows, minlength=len(batch)), 1))
+    return urls.set_column(urls.schema.get_field_index("ratio"), "ratio", pa.array(np.concatenate(ratios)))
 
 
 def best_threshold(scored: DataFrame) -> float:
@@ -138,14 +137,24 @@ def best_threshold(scored: DataFrame) -> float:
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_id") -> DataFrame:
     """key, host, path, rule, verdict and ratio of every row of `pages` (key, url)."""
-    parts = pages.select(F.col(key), "url", host_of("url").alias("host"), path_of("url").alias("path"))
-    ruled = parts.withColumn("ruling", rule_of("host", "path", rules)).withColumn("ratio", F.lit(0.0))
-    labelled = ruled.where("ruling IS NOT NULL").select("url", (F.col("ruling.verdict") == "allow").cast("int").alias("class"), "ratio")
+    spark, folder = pages.sparkSession, run_folder(pages.sparkSession, "url-filter")
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")
+    parts = pages.select(F.col(key), "url", host_of("url").alias("host"), path_of("url").alias("path"), block)
+    ruled = kept(parts.withColumn("ruling", rule_of("host", "path", rules)).withColumn("ratio", F.lit(0.0)), "ruled")
+    kind = (F.col("ruling.verdict") == "allow").cast("int")
     apart = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    counts = count_characters(labelled.where(~apart).select("url", "class"))
-    usable = counts[:, 0].any(axis=1).all()
-    threshold = best_threshold(with_log_ratio(labelled.where(apart), counts)) if usable else 0.0
-    judged = with_log_ratio(ruled, counts) if usable else ruled
+    learned = ruled.select("block", "url", F.coalesce(F.when(~apart, kind), F.lit(-1)).alias("class"))
+    strings = kept(learned.mapInArrow(_count, "block long, string long, n0 long, n1 long"), "strings")
+    judged, threshold = ruled, 0.0
+    if all(strings.agg(F.sum("n0"), F.sum("n1")).first()):
+        known = strings.select("block", "string").join(string_ratios(strings), "string")
+        judged = kept(ruled.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score, ruled.schema), "judged")
+        threshold = best_threshold(judged.where(apart & F.col("ruling").isNotNull()).select("ratio", kind.alias("class")))
     allowed = (F.col("ratio") >= threshold) | (F.col("host") == "") & (F.col("path") == "")
     verdict = F.coalesce("ruling.verdict", F.when(allowed, "allow").otherwise("block"))
     return judged.select(key, "host", "path", F.col("ruling.rule").alias("rule"), verdict.alias("verdict"), "ratio")

@@ -119,6 +119,36 @@ def test_urls_follow_rules_then_models(spark):
     assert [found[i].verdict for i in (0, 1, 3, 4, 7, 8, 9)] == ["allow", "block", "allow", "allow", "block", "allow", "block"]
 
 
+def test_url_ratios_count_every_context_by_itself(spark):
+    rng = random.Random(8)
+    rows = [(f"x://{'ab'[i % 2]}/{''.join(rng.choices('abcdefghijklmnop' if i % 3 else 'klmnopqrstuvwxyz', k=50))}", i % 2) for i in range(3000)]
+    joint, contexts = collections.Counter(), collections.Counter()
+
+    def ends(url):
+        padded = "\0" * 5 + url
+        return [[padded[i - k : i + 1] for k in range(6)] for i in range(5, len(padded))]
+
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(rows)], "page_id long, url string")
+    apart = {r.url for r in pages.where("pmod(xxhash64(url), 5) = 0").collect()}
+    for url, kind in rows:
+        for strings in ends(url) if url not in apart else ():
+            joint.update((kind, s) for s in strings)
+            contexts.update((kind, len(s), s[:-1]) for s in strings)
+    assert len(joint) > 3 * 65_536
+
+    def nats(strings, kind):
+        chance = 1 / 256
+        for s in strings:
+            chance = (joint[kind, s] + 4 * chance) / (contexts[kind, len(s), s[:-1]] + 4)
+        return math.log(chance)
+
+    found = urls.filter_urls(pages, [("a/", "block"), ("b/", "allow")]).collect()
+    assert len(found) == len(rows)
+    for r in found[::10]:
+        each = [nats(s, 1) - nats(s, 0) for s in ends(rows[r.page_id][0])]
+        assert math.isclose(r.ratio, sum(each) / len(each), abs_tol=1e-9)
+
+
 def test_stages_keep_columns_and_take_odd_and_empty_tables(spark, odd_docs, tmp_path):
     labels = [(i, int(i % 7 > 0), 0) for i in range(60)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
