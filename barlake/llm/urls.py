@@ -11,8 +11,8 @@ themselves, so the models grow with the URLs and no two contexts share a count.
 URLs are dealt into blocks; each block asks the tables once for every string of
 characters that it has, so strings which most URLs share are no burden.
 
-Defined results: a null URL, or one without `://`, has an empty host and path, no
-rule and the verdict `allow`; so has every unruled URL where no ruled URL was
+Defined results: a null URL, or one without `://`, has an empty host and path and no
+rule. A null or empty URL is allowed; so is every unruled URL where no ruled URL was
 allowed or none blocked. Repeated rows are judged alike. Columns other than the
 id and the URL are left out, whatever their names.
 """
@@ -155,7 +155,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page
         known = strings.select("block", "string").join(string_ratios(strings), "string")
         judged = kept(ruled.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score, ruled.schema), "judged")
         threshold = best_threshold(judged.where(apart & F.col("ruling").isNotNull()).select("ratio", kind.alias("class")))
-    allowed = (F.col("ratio") >= threshold) | (F.col("host") == "") & (F.col("path") == "")
+    allowed = (F.col("ratio") >= threshold) | (F.coalesce("url", F.lit("")) == "")
     verdict = F.coalesce("ruling.verdict", F.when(allowed, "allow").otherwise("block"))
     return judged.select(key, "host", "path", F.col("ruling.rule").alias("rule"), verdict.alias("verdict"), "ratio")
 

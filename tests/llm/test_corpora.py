@@ -109,14 +109,14 @@ def test_urls_follow_rules_then_models(spark):
     good = [f"https://{rng.choice(['news', 'wiki'])}{i}.com/page/{i}" for i in range(200)]
     bad = [f"http://x.example.com/en/win-casino-{i}" for i in range(200)]
     odd = ["HTTP://WWW.Example.COM/en/a?b#c", "ftp://a.net/es/", "http://b.net", "no scheme", None, "", "x://é.COM/é?q", "http://example.com/en/"]
-    new = ["https://wiki9.org/page/7", "http://x.example.org/en/win-casino-7"]
+    new = ["https://wiki9.org/page/7", "http://x.example.org/en/win-casino-7", "x.example.org/en/win-casino-7"]
     pages = spark.createDataFrame(list(enumerate([*odd, *new, *good, *bad])), "page_id long, url string")
     found = {r.page_id: r for r in urls.filter_urls(pages, urls.RULES).collect()}
     assert [(found[i].host, found[i].path, found[i].rule) for i in range(8)] == [
         ("www.example.com", "/en/a", "www.example.com/en/"), ("a.net", "/es/", "net/es/"), ("b.net", "", None), ("", "", None),
         ("", "", None), ("", "", None), ("é.com", "/é", "com/"), ("example.com", "/en/", "example.com/en/"),
     ]
-    assert [found[i].verdict for i in (0, 1, 3, 4, 7, 8, 9)] == ["allow", "block", "allow", "allow", "block", "allow", "block"]
+    assert [found[i].verdict for i in (0, 1, 3, 4, 5, 7, 8, 9, 10)] == ["allow", "block", "allow", "allow", "allow", "block", "allow", "block", "block"]
 
 
 def test_url_ratios_count_every_context_by_itself(spark):
