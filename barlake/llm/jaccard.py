@@ -223,12 +223,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], ["node", "links", "root"])
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """For every row of `docs` (doc_id, text): doc_id, class_id (the smallest id of its class) and n_links.
-
-    n_links is the number of other documents at or above the threshold, copies
-    included. A class holds what links connect.
-    """
+def linked_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """doc_id and node (its text's hash, null without words) of every row; for every node its smallest doc_id, copies, links and class root."""
     spark, path = docs.sparkSession, run_folder(docs.sparkSession, "similar-documents")
 
     def kept(table: DataFrame, name: str) -> DataFrame:
@@ -253,20 +249,32 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = connected_components(verified.select(F.col("node").alias("a"), F.col("root").alias("b")), f"{path}/classes")
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     found = nodes.select("node", "doc_id", "copies").join(classes, "node", "left").join(links, "node", "left")
-    found = found.withColumn("root", F.coalesce("root", "node"))
+    return signed.select("doc_id", "node"), kept(found.withColumn("root", F.coalesce("root", "node")), "found")
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """For every row of `docs` (doc_id, text): doc_id, class_id (the smallest id of its class) and n_links.
+
+    n_links is the number of other documents at or above the threshold, copies
+    included. A class holds what links connect.
+    """
+    rows, found = linked_texts(docs)
     names = found.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     named = found.join(names, "root").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    named = kept(named.where("n_links > 0"), "named")
-    joined = signed.select("doc_id", "node").join(named, "node", "left")
+    named = named.where("n_links > 0")
+    joined = rows.join(named, "node", "left")
     return joined.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def without_similar(docs: DataFrame) -> DataFrame:
-    """`docs` with one document of each class left; rows without an id all stay."""
-    first = similar_documents(docs).where("doc_id = class_id").select(F.col("doc_id").alias("first")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("first"))
-    single = rows.join(first, "first").dropDuplicates(["first"])
-    return single.select("row.*").union(rows.where("first IS NULL").select("row.*"))
+    """`docs` with one row of each class left, that of the smallest id if any has one; rows without words all stay."""
+    _, found = linked_texts(docs)
+    first = F.min_by("node", F.struct(F.col("doc_id").isNull(), "doc_id", "node"))
+    others = found.join(found.groupBy("root").agg(first.alias("first")), "root").where("node != first").select("node")
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("node"), F.col("doc_id").cast("long").alias("id"), worded.alias("worded"))
+    texts = rows.where("worded").groupBy("node").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id")).alias("row"))
+    return texts.join(others, "node", "left_anti").select("row.*").union(rows.where("NOT worded").select("row.*"))
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

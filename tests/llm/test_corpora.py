@@ -35,6 +35,15 @@ def brute_classes(rows):
     return collections.Counter((r.doc_id, least[x], n) for r, x, n in zip(rows, root, links, strict=True))
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "xyz")
+    rows = [(7, one), (7, two), (7, one), (3, two + " end"), (None, three), (None, three), (None, three + " end"), (None, "alone"), (7, None), (7, None), (8, " "), (None, " ")]
+    left = jaccard.without_similar(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert len(left) == 8
+    assert {(7, one), (3, two + " end"), (None, "alone"), (7, None), (8, " "), (None, " ")} < {*map(tuple, left)}
+    assert sum((r.text or "").startswith("z0") for r in left) == 1
+
+
 @pytest.mark.parametrize("block", [512, 7])
 def test_similar_documents_equal_brute_force(spark, odd_docs, monkeypatch, block):
     monkeypatch.setattr(jaccard, "BLOCK_NODES", block)
