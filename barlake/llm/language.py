@@ -12,7 +12,8 @@ own. They are flat transition tables: all windows of a batch of texts step
 through them together in numpy. A phrase ends where a window ends.
 
 The samples are bounded (`SAMPLE_BYTES` of at most `SAMPLE_TEXTS` texts per
-language); every whole text is parsed.
+language); every whole text is parsed. A sample takes a piece from a hashed
+place of each text drawn, copies once, of a length that gives all of them room.
 
 Defined results: a null text or one without letters is `und` with score 0; so is
 every text if there is no labelled one. Equal estimates go to the first language
@@ -48,16 +49,33 @@ CLASSES[ord("a") : ord("z") + 1] = np.arange(1, 27)
 CLASSES[128:] = np.arange(27, 155)
 
 
+def even_cut(lengths: list[int], size: int) -> int:
+    """The greatest length to which longer ones can be cut so that all of them fit into `size`."""
+    for k, length in enumerate(sorted(lengths)):
+        share = size // (len(lengths) - k)
+        if length > share:
+            return share
+        size -= length
+    return max(lengths)
+
+
 def language_samples(docs: DataFrame, size: int = SAMPLE_BYTES, texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
-    """For each value of `lang`, pieces of up to `texts` labelled texts, drawn by a hash, of `size` bytes in all."""
-    piece = F.substring(F.lower("text"), 1, 4 * size // texts)
-    drawn = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", piece.alias("text"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts).orderBy("lang", "place").collect()
+    """For each value of `lang`, pieces of up to `texts` different labelled texts, drawn by a hash, of `size` bytes in all."""
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.encode(F.lower("text"), "UTF-8").alias("text"))
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    single = hashed.groupBy("lang", "hash").agg(F.max(F.octet_length("text")).alias("bytes"))
+    lengths: dict[str, dict[int, int]] = {}
+    for r in single.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts).collect():
+        lengths.setdefault(r["lang"], {})[r["hash"]] = r["bytes"] + 1
+    drawn = [(lang, text, even_cut([*of.values()], size) - 1) for lang, of in lengths.items() for text in of]
+    found = hashed.join(F.broadcast(docs.sparkSession.createDataFrame(drawn, "lang string, hash long, cut int")), ["lang", "hash"])
+    begin = F.pmod("hash", F.greatest(F.octet_length("text") - F.col("cut"), F.lit(0)) + 1).cast("int") + 1
+    pieces = found.select("lang", "hash", F.substr("text", begin, F.col("cut")).alias("piece")).groupBy("lang", "hash").agg(F.min("piece").alias("piece"))
     joined: dict[str, bytes] = {}
-    for r in rows:
-        joined[r["lang"]] = joined.get(r["lang"], b"") + r["text"].encode() + b"\n"
-    return {lang: text[:size] for lang, text in joined.items()}
+    for r in pieces.orderBy("lang", "hash").collect():
+        joined[r["lang"]] = joined.get(r["lang"], b"") + bytes(r["piece"]) + b"\n"
+    return joined
 
 
 def suffix_automaton(symbols: bytes, width: int) -> np.ndarray:

@@ -91,6 +91,18 @@ def test_language_with_the_fewest_phrases_wins(spark, odd_docs):
     assert language.without_unknown(docs, samples).count() == len(rows)
 
 
+def test_language_samples_hold_pieces_of_all_texts_drawn(spark):
+    rng = random.Random(9)
+    same = "the same long opening " * 100
+    rows = [("aa", same + f"q{chr(945 + i % 20)}{chr(945 + i // 20)} " * 3000) for i in range(100)] + [("aa", "copied text " * 300)] * 200
+    rows += [("bb", "".join(rng.choices("abcdefgh ", k=5000))) for _ in range(10)] + [("cc", "short")]
+    samples = language.language_samples(spark.createDataFrame(rows, "lang string, text string"))
+    lines = samples["aa"].splitlines()
+    assert len(lines) == 100 and len({*lines}) > 90 and len(samples["aa"]) == 40_000
+    assert sum(b"copied" in x for x in lines) <= 1 and sum(b"same" in x for x in lines) < 50
+    assert len(samples["bb"].splitlines()) == 10 and len(samples["bb"]) == 40_000 and samples["cc"] == b"short\n"
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = bytes([0, 1, 0, 0, 1, 1, 0, 1, 0])
     table = language.suffix_automaton(text, 2)
