@@ -40,8 +40,6 @@ PARTS, WHOLE = 4, 5
 BANDS, BAND = 24, 5
 STEP, TOLERANCE = 20, 1e-5
 BLOCK_NODES, BLOCK_SHINGLES = 512, 200_000
-#: Places of the table that marks candidates; this bounds what is broadcast.
-MARKS = 1 << 22
 
 _rng = np.random.default_rng(5)
 _TURN = _rng.integers(0, 2**32, BANDS * BAND, dtype=np.uint32)
@@ -164,25 +162,17 @@ def candidate_edges(nodes: DataFrame) -> DataFrame:
     return _meetings(members, "key", F.ceil(F.col("n") / BLOCK_NODES), ["signature"]).mapInArrow(_bind, "a long, b long")
 
 
-def shingle_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """node and its distinct shingles, once for every node of `members` and for few others.
+def _shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        shingles, ends = shingles_of(batch.column("text"))
+        sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+        yield pa.record_batch([batch.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    The members are marked in a table of `MARKS` places, so most texts without a
-    partner are left out before anything is shuffled.
-    """
-    places = members.select(F.pmod("node", F.lit(MARKS)).cast("int").alias("place")).distinct().toPandas()["place"]
-    marks = np.zeros(MARKS, bool)
-    marks[places.to_numpy(int)] = True
-    spread = texts.sparkSession.sparkContext.broadcast(marks)
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            batch = batch.filter(pa.array(spread.value[np.asarray(batch.column("node")) % MARKS]))
-            shingles, ends = shingles_of(batch.column("text"))
-            sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.record_batch([batch.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
-
-    return texts.select("node", "text").mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"])
+
+def shingle_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """node and its distinct shingles, once for every node of `members`; texts without a likely partner are left out first."""
+    chosen = texts.select("node", "text").join(members.select("node"), "node", "left_semi")
+    return chosen.mapInArrow(_shingle, "node long, shingles binary").dropDuplicates(["node"])
 
 
 def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:

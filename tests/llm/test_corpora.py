@@ -35,6 +35,12 @@ def brute_classes(rows):
     return collections.Counter((r.doc_id, least[x], n) for r, x, n in zip(rows, root, links, strict=True))
 
 
+def test_only_texts_with_likely_partners_are_cut_into_shingles(spark):
+    texts = spark.createDataFrame([(n, f"text {n % (1 << 22)}") for n in (5, 5, 5 + (1 << 22), -7, 9)], "node long, text string")
+    found = jaccard.shingle_sets(texts, spark.createDataFrame([(5,), (-7,)], "node long"))
+    assert sorted(r.node for r in found.collect()) == [-7, 5]
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "xyz")
     rows = [(7, one), (7, two), (7, one), (3, two + " end"), (None, three), (None, three), (None, three + " end"), (None, "alone"), (7, None), (7, None), (8, " "), (None, " ")]
