@@ -39,6 +39,8 @@ LEAST_DOCUMENTS, TOP_TERMS = 3, 200
 PART_TERMS, PASS_PARTS = 500_000, 16
 #: Terms that one task compares at a time, and the most shares that it holds at once.
 BLOCK, MOST_SHARES = 8192, 1 << 21
+#: Bits for the ordinal in a number that also holds the group.
+ORDINAL_BITS = 40
 NON_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 MACHINE = "part long, keys binary, targets binary, adds binary, final binary, start int"
 
@@ -55,6 +57,33 @@ def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(texts)), np.diff(words.rows)), which, terms
 
 
+class Tally:
+    """Sums by whole-number key, added up whenever `most` rows are waiting."""
+
+    def __init__(self, most: int = 1 << 21):
+        self.most, self.rows, self.parts = most, 0, []
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self.parts.append((keys, n))
+        self.rows += len(keys)
+        if self.rows > self.most:
+            keys, n = self._added_up()
+            # What is left after adding up may itself be large, so the next limit lies above it.
+            self.parts, self.rows, self.most = [(keys, n)], len(keys), max(self.most, 2 * len(keys))
+
+    def _added_up(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate([np.zeros(0, np.int64), *(p[k] for p in self.parts)]) for k in (0, 1))
+        order = np.argsort(keys, kind="stable")
+        keys, n = keys[order], n[order]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        return keys[firsts], np.add.reduceat(n, firsts) if len(firsts) else n
+
+    def totals(self, rows: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        keys, n = self._added_up()
+        for low in range(0, len(keys), rows):
+            yield keys[low : low + rows], n[low : low + rows]
+
+
 def _coded(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     coded = column.dictionary_encode()
     return coded.indices.to_numpy(), coded.dictionary
@@ -113,6 +142,8 @@ def recounted(docs: DataFrame, machines: DataFrame, path: str) -> DataFrame:
     parts = machines.agg(F.coalesce(F.max("part") + 1, F.lit(0))).first()[0]
 
     def count(held, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[tuple[str, str], int] = {}
+        tally = Tally()
         for batch in slices(batches):
             rows, which, terms = _distinct(batch.column("text"))
             (lang, langs), (source, sources) = _coded(batch.column("lang")), _coded(batch.column("source"))
@@ -122,12 +153,17 @@ def recounted(docs: DataFrame, machines: DataFrame, path: str) -> DataFrame:
             term, of = np.divmod(asked, max(len(langs), 1))
             data, ends = utf8(terms)
             names, borders = utf8(pc.binary_join_element_wise(langs, "", "\0"))
+            pairs = [(a, b) for a in langs.to_pylist() for b in sources.to_pylist()]
+            group = np.array([numbers.setdefault(p, len(numbers)) for p in pairs], np.int64)[of[place] * len(sources) + cells % max(len(sources), 1)]
             for first, machine in held.value:
                 states, before = follow(machine, names, borders[:-1], borders[1:])
                 states, ordinals = follow(machine, data, ends[term], ends[term + 1], states[of], before[of])
                 kept = (machine.final[states] & (states >= 0))[place]
-                at = [pa.array(x[kept]) for x in (of[place], cells % max(len(sources), 1), ordinals[place] + first, n)]
-                yield pa.record_batch([langs.take(at[0]), sources.take(at[1]), at[2], at[3]], ["lang", "source", "ordinal", "n"])
+                tally.add((group[kept] << ORDINAL_BITS) + ordinals[place][kept] + first, n[kept])
+        langs, sources = (pa.array([p[k] for p in numbers], pa.string()) for k in (0, 1))
+        for keys, n in tally.totals():
+            of, ordinal = pa.array(keys >> ORDINAL_BITS), pa.array(keys & ((1 << ORDINAL_BITS) - 1))
+            yield pa.record_batch([langs.take(of), sources.take(of), ordinal, pa.array(n)], ["lang", "source", "ordinal", "n"])
 
     for low in range(0, max(parts, 1), PASS_PARTS):
         held = spark.sparkContext.broadcast([_machine(r) for r in machines.where(F.col("part").between(low, low + PASS_PARTS - 1)).collect()])
