@@ -330,7 +330,7 @@ def delivery_changes(spark, folder):
 
 def isolated_ingest(spark, folder):
     files, lines = _landing(spark, folder)
-    return ingest.isolated_ingest(files, lines, first_delivery(files))
+    return ingest.isolated_ingest(files, lines, first_delivery(files), run_folder(spark, "typed-files"))
 
 
 def ingest_report(spark, folder):
@@ -383,9 +383,8 @@ def clean_rebuild(spark, folder):
 
 def full_rebuild(spark, folder):
     """Replace a store with the first delivery's usable rows."""
-    files, lines = _landing(spark, folder)
     root = run_folder(spark, "full-rebuild")
-    store_jobs.full_rebuild(ingest.isolated_ingest(files, lines, first_delivery(files)), root)
+    store_jobs.full_rebuild(isolated_ingest(spark, folder), root)
     return bar_rows(read_store(spark, root))
 
 

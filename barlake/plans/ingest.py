@@ -38,13 +38,18 @@ def file_outcomes(
     """One outcome per bar file of a delivery (or of all deliveries when None).
 
     `typed` may pass already typed rows (for example a staged copy) instead of
-    parsing the lines again. Columns: file_id, delivery, path, symbol,
-    row_count, bad_rows, missing_columns, status ('ok', 'failed', 'empty'),
-    success.
+    parsing the lines again. Columns as in `outcomes_of`.
     """
     headers, _ = file_headers(files, lines, delivery)
-    if typed is None:
-        typed = typed_cells(bar_cells(files, lines, delivery))
+    return outcomes_of(headers, typed_cells(bar_cells(files, lines, delivery)) if typed is None else typed)
+
+
+def outcomes_of(headers: DataFrame, typed: DataFrame) -> DataFrame:
+    """One outcome for each file of `headers`, from its typed rows (file_id, bad).
+
+    Columns: file_id, delivery, path, symbol, row_count, bad_rows,
+    missing_columns, status ('ok', 'failed', 'empty'), success.
+    """
     per_file = typed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("bad")).alias("bad_rows"),
@@ -87,10 +92,20 @@ def usable_rows(
     return typed.join(_small(good, n_good), "file_id", "left_semi")
 
 
-def isolated_ingest(files: DataFrame, lines: DataFrame, delivery: str) -> DataFrame:
-    """Rows of every usable bar file of a delivery; failed files contribute nothing."""
-    outcomes = file_outcomes(files, lines, delivery)
-    return usable_rows(files, lines, outcomes, delivery).select(*BAR_COLUMNS)
+def isolated_ingest(files: DataFrame, lines: DataFrame, delivery: str, path: str | None = None) -> DataFrame:
+    """Rows of every usable bar file of a delivery; failed files contribute nothing.
+
+    With `path` each line is parsed once: the typed rows are written there, one folder
+    for each file, and only the folders of usable files are read. Without it the lines
+    are parsed twice and nothing is written.
+    """
+    typed = None
+    if path is not None:
+        rows = typed_cells(bar_cells(files, lines, delivery)).select("file_id", "symbol", *BAR_VALUES, "bad")
+        rows.write.partitionBy("file_id").parquet(path)
+        typed = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    outcomes = file_outcomes(files, lines, delivery, typed)
+    return usable_rows(files, lines, outcomes, delivery, typed).select(*BAR_COLUMNS)
 
 
 def ingest_report(files: DataFrame, lines: DataFrame, delivery: str) -> DataFrame:

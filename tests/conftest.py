@@ -1,10 +1,10 @@
-import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
 from barlake.schema import BAR_SCHEMA
+from landing_fixture import ts
 
 
 @pytest.fixture(scope="session")
@@ -27,10 +27,6 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
-def ts(text):
-    return dt.datetime.fromisoformat(text)
-
-
 # Small bar files with a midnight bar, a volume above 32 bits, whole-number
 # prices, zero volume and a symbol with '&' and another with a space.
 ALPHA = [

@@ -3,6 +3,10 @@
 import datetime as dt
 
 
+def ts(text):
+    return dt.datetime.fromisoformat(text)
+
+
 GOOD = """date,open,high,low,close,volume
 2024-01-03 09:15:00,103.0,106.5,102.5,106.0,400
 2024-01-02 09:15:00,100.0,101.5,99.5,101.0,100

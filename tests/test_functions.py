@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from barlake.functions.cells import parse_price, parse_time, parse_volume
 from barlake.functions.dates import day_text, display_label, time_text
 from barlake.functions.symbols import normalise_symbol_text, normalised_symbol, symbol_from_file_name
-from conftest import ts
+from landing_fixture import ts
 
 WHITE = ["\t", "\n", "\r", " ", " ", " ", "　", "\x1c", "\x0b"]
 

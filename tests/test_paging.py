@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from barlake.operators import charts, documents, paging, stats
-from conftest import ts
+from landing_fixture import ts
 
 D = dt.date
 

@@ -1,11 +1,12 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from barlake.plans import store_jobs
 from barlake.schema import BAR_SCHEMA, StoreUnavailable
-from barlake.sources.store import bar_rows, partition_scan, read_store
+from barlake.sources.store import bar_rows, current_folder, partition_scan, read_store
 
 SYMBOLS = ["007", "A&B", "A+B", "OVXJYY ", "low", "IDX 50"]
 
@@ -25,7 +26,7 @@ def test_round_trip_keeps_symbols_and_multiplicity(spark, odd_bars, tmp_path):
     store_jobs.partitioned_write(odd_bars, path)
     back = bar_rows(read_store(spark, path))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, odd_bars.collect()), key=str)
-    folders = sorted(p.name for p in (tmp_path / "bars").iterdir() if p.name.startswith("symbol="))
+    folders = sorted(p.name for p in Path(current_folder(spark, path)).iterdir() if p.name.startswith("symbol="))
     assert len(folders) == len(SYMBOLS)
 
 
@@ -72,6 +73,17 @@ def test_a_rebuild_drops_old_symbols_and_a_failed_one_leaves_the_store(spark, od
     assert {r.symbol for r in read_store(spark, path).collect()} == {"007"}
 
 
+def test_readers_keep_the_store_they_began_on(spark, odd_bars, tmp_path):
+    path = str(tmp_path / "bars")
+    store_jobs.partitioned_write(odd_bars, path)
+    reader = read_store(spark, path)
+    store_jobs.partitioned_write(odd_bars.where("symbol = '007'"), path)
+    assert reader.count() == odd_bars.count() and read_store(spark, path).count() == 3
+    for _ in range(2):
+        store_jobs.partitioned_write(odd_bars.where("symbol = 'low'"), path)
+    assert sorted(p.name for p in Path(path).iterdir() if not p.name.startswith(".")) == ["_current", "a", "b"]
+
+
 def test_bounded_lookups_on_a_written_store_push_day_bounds(spark, data_dir, tmp_path):
     import datetime as dt
 
