@@ -20,9 +20,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from barlake.llm.held import held
 from barlake.llm.pieces import PieceTable
 from barlake.llm.words import slices
 
@@ -50,7 +50,7 @@ class Bpe:
     """A vocabulary with its merges, and the tables that tell whether two tokens may stand side by side."""
 
     def __init__(self, text: str):
-        spec = json.loads(text)
+        spec, self.library = json.loads(text), Tokenizer.from_str(text)
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"]
@@ -186,37 +186,43 @@ class Bpe:
                 elif part.isascii():
                     parts += [w.translate(self.bytes) for w in self.words.findall(part.lower())]
                 else:
-                    low = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                    parts += [w.encode().decode("latin-1").translate(self.bytes) for w in self.words.findall(low)]
+                    # What counts as a letter, and its lower case, depend on the library's version of Unicode.
+                    parts += [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))]
             split.append(parts)
         words = list({w for parts in split for w in parts if isinstance(w, str)})
         known = dict(zip(words, self.encode_words(words), strict=True))
         return [[i for p in parts for i in (known[p] if isinstance(p, str) else [p])] for parts in split]
 
 
-@lru_cache(maxsize=1)
 def _table(text: str) -> tuple[PieceTable, pa.Array]:
     bpe = Bpe(text)
     return PieceTable(bpe.encode_pieces, bpe.special), pa.array(bpe.names)
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """doc_id, the ids of each whole text, and the text that these ids decode to.
+def encode(docs: DataFrame, vocabulary: str, decode: bool = False) -> DataFrame:
+    """doc_id, the ids of each whole text, and with `decode` the text that these ids decode to.
 
     `vocabulary` is the path of the tokenizer's file where this runs; tasks get its content.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spread = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, names = _table(spread.value)
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, names = held(_table, spread.value)
         for batch in slices(batches, size=1 << 20):
             ids, begins = table.encode_texts(batch.column("text"))
             ends, ids = pa.array(begins, pa.int32()), pa.array(ids)
-            decoded = pc.binary_join(pa.ListArray.from_arrays(ends, names.take(ids)), " ")
-            yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(ends, ids), decoded], ["doc_id", "ids", "decoded"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, ids)}
+            if decode:
+                columns["decoded"] = pc.binary_join(pa.ListArray.from_arrays(ends, names.take(ids)), " ")
+            yield pa.record_batch(columns)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode_batches, "doc_id long, ids array<int>" + ", decoded string" * decode)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
+
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id, ids and decoded."""
+    return encode(docs, vocabulary, decode=True)
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ entropy in bits per byte, and the language with the lowest estimate wins.
 The automata work on UTF-8 bytes of lower-cased text, in which everything in
 ASCII but letters counts as one separator, so no script needs a table of its
 own. They are flat transition tables: all windows of a batch of texts step
-through them together in numpy. A phrase ends where a window ends.
+through them together in numpy. A phrase that reaches a window's end goes on in the next.
 
 The samples are bounded (`SAMPLE_BYTES` of at most `SAMPLE_TEXTS` texts per
 language); every whole text is parsed. A sample takes a piece from a hashed
@@ -24,23 +24,25 @@ are left out, whatever their names.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlake.llm.held import held
 from barlake.llm.labelled import held_out
 from barlake.llm.words import slices, utf8
 
 SAMPLE_BYTES, SAMPLE_TEXTS = 40_000, 100
+PARTS = 64
 UNDETERMINED = "und"
 WINDOW = 512
 #: How fast a language's score falls with bits per byte above the best.
 SHARPNESS = 8.0
-#: A text takes so many bits per byte where phrases of two bytes are the longest known.
-MOST_BITS = 8.0
+#: A text is in none of the languages if it takes so many times the bits per byte of nearly all labelled texts.
+#: Texts of fewer than `SHORT` bytes say too little to tell.
+MARGIN, NEARLY_ALL, SHORT = 1.15, 0.995, 64
 END = 1 << 30
 
 #: Classes of bytes: 0 separates words, 1 to 26 are letters, the others are parts of longer characters.
@@ -65,6 +67,9 @@ def language_samples(docs: DataFrame, size: int = SAMPLE_BYTES, texts: int = SAM
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
     order = Window.partitionBy("lang").orderBy("hash")
     single = hashed.groupBy("lang", "hash").agg(F.max(F.octet_length("text")).alias("bytes"))
+    # The first of each of many parts of a language, then the first of these, so that no task ranks a whole language.
+    in_part = Window.partitionBy("lang", F.pmod("hash", F.lit(PARTS))).orderBy("hash")
+    single = single.withColumn("place", F.row_number().over(in_part)).where(F.col("place") <= texts)
     lengths: dict[str, dict[int, int]] = {}
     for r in single.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts).collect():
         lengths.setdefault(r["lang"], {})[r["hash"]] = r["bytes"] + 1
@@ -111,7 +116,6 @@ def suffix_automaton(symbols: bytes, width: int) -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=2)
 def parsers(samples: tuple[bytes, ...]) -> tuple[np.ndarray, int, list[tuple[np.ndarray, float]]]:
     """Classes of bytes, their number, and for each sample its parsing table and the bits that a phrase takes.
 
@@ -126,36 +130,85 @@ def parsers(samples: tuple[bytes, ...]) -> tuple[np.ndarray, int, list[tuple[np.
     width, tables = len(used) + 2, []
     for sample in samples:
         states = suffix_automaton(classes[np.frombuffer(sample, np.uint8)].astype(np.uint8).tobytes(), width)
-        again = np.maximum(states[0], 0) * width + END
-        table = np.where(states >= 0, states * width, again)
-        table[:, -1] = np.arange(len(states)) * width
+        # A symbol that the sample lacks is a phrase of its own, after which a state without ways on begins the next one.
+        lost = len(states)
+        fresh = np.where(states[0] >= 0, states[0], lost) * width
+        table = np.where(np.vstack([states, np.full(width, -1)]) >= 0, np.vstack([states, states[:1]]) * width, fresh + END)
+        table[0] = fresh
+        table[:, -1] = np.arange(len(table)) * width
         tables.append((table.ravel().astype(np.int32), float(np.log2(max(len(sample), 2)))))
     return classes, width, tables
 
 
-def bits_per_byte(texts: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
-    """Estimated cross entropy of every text with every sample."""
-    classes, width, tables = parsers(samples)
+def _follow(table: np.ndarray, symbols: np.ndarray, before: np.ndarray, same: np.ndarray, entry: int) -> tuple[np.ndarray, int]:
+    """Phrases that begin in each window, and the state after the last one.
+
+    `symbols` has a column for each window; `before` is the number of the window that comes
+    before it in its text, and windows marked in `same` continue the text of the one before.
+    All windows are first parsed as if they began a text. Then each is parsed again from the
+    state in which the one before ended, until both parses are in the same state, from where
+    on they agree. Only if they never are does the next window need another turn.
+    """
+    steps, n = symbols.shape
+    states, counts = np.zeros((steps + 1, n), np.int32), np.zeros((steps + 1, n), np.int32)
+    for k, step in enumerate(symbols):
+        at = table[states[k] + step]
+        counts[k + 1] = counts[k] + (at >> 30)
+        states[k + 1] = at & (END - 1)
+    phrases, last = counts[-1].copy(), states[-1].copy()
+    turn = np.flatnonzero(same)
+    while len(turn):
+        at = np.where(before[turn] >= 0, last[before[turn]], entry)
+        found, alive, again = np.zeros(len(turn), np.int32), np.arange(len(turn)), []
+        for k in range(steps + 1):
+            met = at[alive] == states[k, turn[alive]]
+            done = alive[met]
+            phrases[turn[done]] = found[done] + counts[-1, turn[done]] - counts[k, turn[done]]
+            # The parse from here on is the first one, so its last state holds again.
+            again.append(turn[done][last[turn[done]] != states[-1, turn[done]]])
+            last[turn[done]] = states[-1, turn[done]]
+            alive = alive[~met]
+            if k == steps or not len(alive):
+                break
+            moved = table[at[alive] + symbols[k, turn[alive]]]
+            found[alive] += moved >> 30
+            at[alive] = moved & (END - 1)
+        phrases[turn[alive]] = found[alive]
+        again.append(turn[alive][last[turn[alive]] != at[alive]])
+        last[turn[alive]] = at[alive]
+        turn = np.concatenate(again) + 1
+        turn = turn[turn < n]
+        turn = np.unique(turn[same[turn]])
+    return phrases, int(last[-1])
+
+
+def phrase_counts(texts: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
+    """The fewest phrases from each sample that write each whole text, cut greedily from left to right."""
+    classes, width, tables = held(parsers, samples)
     data, offsets = utf8(texts)
     sizes = np.diff(offsets)
     windows = -(-sizes // WINDOW)
     rows = np.repeat(np.arange(len(texts)), windows)
     begins = offsets[rows] + (np.arange(len(rows)) - np.repeat(np.cumsum(windows) - windows, windows)) * WINDOW
-    out = np.zeros((len(texts), len(samples)))
+    out = np.repeat((sizes > 0)[:, None], len(samples), axis=1).astype(np.int64)
+    entries = [0] * len(samples)
     for low in range(0, len(rows), 4096):
         mine, begin = rows[low : low + 4096], begins[low : low + 4096]
         length = np.minimum(offsets[mine + 1] - begin, WINDOW)
         steps = np.arange(length.max())[:, None]
         symbols = classes[data[np.minimum(begin + steps, len(data) - 1)]]
         symbols[steps >= length] = width - 1
-        for k, (table, bits) in enumerate(tables):
-            at, phrases = np.zeros(len(mine), np.int32), np.ones(len(mine), np.int32)
-            for step in symbols:
-                at = table[at + step]
-                phrases += at >> 30
-                at &= END - 1
-            out[:, k] += np.bincount(mine, phrases * bits, len(texts))
-    return out / np.maximum(sizes, 1)[:, None]
+        same = begin > offsets[mine]
+        for k, (table, _) in enumerate(tables):
+            phrases, entries[k] = _follow(table, symbols, np.arange(-1, len(mine) - 1), same, entries[k])
+            out[:, k] += np.bincount(mine, phrases, len(texts)).astype(np.int64)
+    return out
+
+
+def bits_per_byte(texts: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
+    """Estimated cross entropy of every text with every sample."""
+    bits = [bits for _, bits in held(parsers, samples)[2]]
+    return phrase_counts(texts, samples) * bits / np.maximum(np.diff(utf8(texts)[1]), 1)[:, None]
 
 
 def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
@@ -177,16 +230,26 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     return cut.mapInArrow(identify, "doc_id long, lang_pred string, score double, bits double")
 
 
-def without_unknown(docs: DataFrame, samples: dict[str, bytes], most_bits: float = MOST_BITS) -> DataFrame:
-    """`docs` without texts that have no letter or are far from every language sampled, at more than `most_bits` per byte."""
+def most_bits(docs: DataFrame, samples: dict[str, bytes], texts: int = 4000) -> float:
+    """The bits per byte above which a text is in none of the languages, from about `texts` labelled ones."""
+    labelled = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") >= SHORT))
+    share = min(1.0, texts / max(labelled.count(), 1))
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share * (1 << 30))
+    usual = identify_language(drawn, samples).agg(F.percentile("bits", F.lit(NEARLY_ALL))).first()[0]
+    return float("inf") if usual is None else MARGIN * usual
+
+
+def without_unknown(docs: DataFrame, samples: dict[str, bytes], limit: float) -> DataFrame:
+    """`docs` without texts that have no letter or take more than `limit` bits per byte in every language sampled."""
     texts = tuple(samples[k] for k in sorted(samples))
 
     @F.arrow_udf("boolean")
     def known(column: pa.Array) -> pa.Array:
         parts = slices(iter([pa.record_batch([column], ["text"])]))
-        return pa.concat_arrays([pa.array(bits_per_byte(p.column("text"), texts).min(axis=1) <= most_bits) for p in parts])
+        return pa.concat_arrays([pa.array(bits_per_byte(p.column("text"), texts).min(axis=1) <= limit) for p in parts])
 
-    return docs.where(F.col("text").rlike(r"\p{L}")).where(known(F.lower("text"))) if texts else docs.where("false")
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    return lettered.where((F.octet_length("text") < SHORT) | known(F.lower("text"))) if texts else docs.where("false")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from barlake.llm.held import held
 from barlake.llm.pieces import PieceTable
 from barlake.llm.words import slices
 from barlake.workspace import run_folder
@@ -59,7 +59,6 @@ def unpack(packed: bytes, width: int, begin: int, end: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-@lru_cache(maxsize=1)
 def _table(vocabulary: str) -> tuple[PieceTable, int]:
     """The pieces that a worker process has encoded, which its later tasks use too, and the highest id."""
     tokenizer = Tokenizer.from_str(vocabulary)
@@ -74,7 +73,7 @@ def write_packed(docs: DataFrame, vocabulary: str, path: str, end_id: int) -> No
         spread = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, highest = _table(spread.value)
+        table, highest = held(_table, spread.value)
         width = max(1, max(highest, end_id).bit_length())
         part = TaskContext.get().partitionId()
         ids_before = 0

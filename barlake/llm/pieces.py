@@ -21,8 +21,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A letter and, up to the end, ASCII punctuation but for the apostrophe.
-TAIL = r"(\pL)([!-&(-/:-@\[-`{-~]+)$"
+#: A letter and, up to the end, ASCII punctuation but for the apostrophe. Only letters count that remain one
+#: letter when they are normalised and lower-cased, which others may not: Latin ones but for the dotted capital I,
+#: and plain Greek and Cyrillic ones.
+LETTER = r"[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{1BF}\x{3B1}-\x{3C9}\x{410}-\x{44F}]"
+TAIL = rf"({LETTER})([!-&(-/:-@\[-`{{-~]+)$"
 
 
 class PieceTable:

@@ -88,7 +88,7 @@ def test_language_with_the_fewest_phrases_wins(spark, odd_docs):
     assert all(r.lang_pred == rows[r.doc_id][2] for r in language.identify_language(docs, samples).collect())
     odd = {r.doc_id: r for r in language.identify_language(odd_docs, samples).collect()}
     assert {odd[i].lang_pred for i in (200, 201, 202, 206)} == {"und"} and odd[206].score == 0
-    assert language.without_unknown(docs, samples).count() == len(rows)
+    assert language.without_unknown(docs, samples, language.most_bits(docs, samples)).count() == len(rows)
 
 
 def test_language_samples_hold_pieces_of_all_texts_drawn(spark):
@@ -121,3 +121,37 @@ def test_learning_without_rows(spark, odd_docs):
     assert toxicity.score_toxicity(odd_docs, toxicity.fit_toxicity(odd_docs, nothing)).where("score < 0.5").count() == n
     assert quality.score_quality(odd_docs, quality.fit_quality(odd_docs, nothing)).where("score = 0.5").count() == n
     assert language.identify_language(odd_docs, {}).where("lang_pred = 'und'").count() == n
+
+
+def test_phrases_go_on_across_windows():
+    """Counts equal those of a parse in plain Python, also where windows never agree with the text's own phrases."""
+    rng = random.Random(9)
+    sample = ("".join(rng.choices("abcd ", k=3000)) + "a" * 300 + "xyz" * 40).encode()
+    texts = ["", "a", "zz9", "a" * 5000, "xyz" * 1500, "".join(rng.choices("abcd ", k=4000)), sample.decode() * 3, *("".join(rng.choices("abcdxyz q", k=n)) for n in range(500, 530))]
+
+    def phrases(text):
+        at = count = 0
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at : end + 1] in sample:
+                end += 1
+            at, count = end, count + 1
+        return count
+
+    expected = [phrases(t.encode()) for t in texts]
+    assert language.phrase_counts(pa.array(texts), (sample,))[:, 0].tolist() == expected
+
+
+def test_texts_in_other_languages_are_dropped(spark):
+    rng = random.Random(12)
+
+    def prose(syllables, n):
+        return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n))
+
+    known = {"xx": ["the", "an", "ing", "er", "on", "re"], "yy": ["eau", "que", "ment", "ou", "le", "ai"]}
+    rows = [(i, prose(known[lang], rng.randint(20, 200)), lang) for i, lang in enumerate(["xx", "yy"] * 100)]
+    foreign = [(1000 + i, prose(["kysz", "wjo", "hup", "fvik", "zug"], 60), None) for i in range(20)]
+    docs = spark.createDataFrame(rows + foreign, "doc_id long, text string, lang string")
+    samples = language.language_samples(docs)
+    kept = language.without_unknown(docs, samples, language.most_bits(docs, samples))
+    assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in rows}

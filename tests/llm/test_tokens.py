@@ -2,6 +2,7 @@
 
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,18 @@ def test_pieces_give_the_ids_of_whole_texts(library):
             assert ids[begins[i] : begins[i + 1]].tolist() == encoded.ids, ascii(texts[i])
 
 
+@pytest.mark.parametrize("form", ["{}", "{}.", "a{}!", "{}a1"])
+def test_every_character_gives_the_ids_of_the_library(library, form):
+    # All characters, and some of the many code points that have none.
+    texts = [form.format(chr(c)) for c in range(0x110000) if unicodedata.category(chr(c)) not in ("Cs", "Cn", "Co") or c % 64 == 0 and not 0xD800 <= c < 0xE000]
+    with open(VOCABULARY, encoding="utf-8") as file:
+        model = bpe.Bpe(file.read())
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    for encode in (model.encode_pieces, lambda pieces: [e.ids for e in library.encode_batch(pieces, add_special_tokens=False)]):
+        ids, begins = PieceTable(encode, model.special).encode_texts(pa.array(texts))
+        assert [t for t, a, b, e in zip(texts, begins, begins[1:], expected, strict=False) if ids[a:b].tolist() != e] == []
+
+
 def test_encoding_and_decoding_of_odd_rows(odd_docs, library):
     rows = bpe.encode_and_decode(odd_docs, VOCABULARY).collect()
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
