@@ -20,6 +20,7 @@ from barlake.functions.dates import filter_bounds
 from barlake.functions.ordering import bar_order
 from barlake.operators.ranking import build_rank_index, per_symbol_pages
 from barlake.schema import (
+    DAY,
     BAR_VALUES,
     DEFAULT_TOTAL_LIMIT,
     MAX_LIMIT,
@@ -74,6 +75,25 @@ def stock_page(
     return _ranked_page(rows, offset, limit)
 
 
+def page_by_days(bars: DataFrame, days: DataFrame, symbol: str, limit: int | None = None, offset: int | None = None) -> DataFrame:
+    """`stock_page` without date bounds, for deep offsets: reads only the days that hold the page.
+
+    `days` is the store's day catalog, whose counts say on which days the rows
+    offset+1..offset+limit lie.
+    """
+    limit, offset = page_args(limit, offset)
+    rows = symbol_rows(bars, symbol)
+    held = symbol_rows(days, symbol).where((F.col("rows_before") < offset + limit) & (F.col("rows_before") + F.col("row_count") > offset))
+    first, low, high, timeless = held.agg(F.min("rows_before"), F.min("day"), F.max("day"), F.bool_or(F.col("day").isNull())).first()
+    if first is None:
+        return _ranked_page(rows, 0, 0)
+    inside = F.lit(False) if low is None else F.col("date").cast("date").between(low, high)
+    if low is not None and DAY in bars.columns:
+        inside = F.col(DAY).between(low, high)
+    page = _ranked_page(rows.where(inside | F.col("date").isNull() if timeless else inside), offset - first, limit)
+    return page.withColumn("rank", F.col("rank") + first)
+
+
 def whole_day_page(bars, symbol, start=None, end=None, limit=None, offset=None) -> DataFrame:
     """`stock_page` with every bar of the end day included."""
     return stock_page(bars, symbol, start, end, limit, offset, whole_end_day=True)

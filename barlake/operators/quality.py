@@ -21,9 +21,13 @@ def labelled_bars(bars: DataFrame) -> DataFrame:
 
 
 def row_contract(bars: DataFrame) -> DataFrame:
-    """Bars with a null among the six result fields, with `violations` naming them in field order."""
+    """Bars with a null among the six result fields, with `violations` naming them in field order.
+
+    The plain null test goes down to Parquet, which skips row groups without nulls.
+    """
+    bars = bars.where(" OR ".join(f"{c} IS NULL" for c in BAR_VALUES))
     flags = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in BAR_VALUES]))
-    return bars.select(*BAR_COLUMNS, flags.alias("violations")).where(F.size("violations") > 0)
+    return bars.select(*BAR_COLUMNS, flags.alias("violations"))
 
 
 def duplicate_bars(bars: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import filter_bounds
@@ -55,6 +55,27 @@ def symbol_catalog(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(*stat_columns())
 
 
+def day_catalog(bars: DataFrame) -> DataFrame:
+    """The same for every stored symbol and calendar day, with the number of the symbol's rows on earlier days.
+
+    Rows without a time form a day of their own, null, after all others.
+    """
+    days = bars.groupBy("symbol", F.col("date").cast("date").alias("day")).agg(*stat_columns())
+    earlier = Window.partitionBy("symbol").orderBy(F.asc_nulls_last("day")).rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn("rows_before", F.coalesce(F.sum("row_count").over(earlier), F.lit(0)))
+
+
+def catalog_of_days(days: DataFrame) -> DataFrame:
+    """`symbol_catalog` from the rows of a `day_catalog`."""
+    return days.groupBy("symbol").agg(
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
+        F.sum("row_count").alias("row_count"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
+
+
 def list_symbols(bars: DataFrame) -> DataFrame:
     """Distinct stored symbols in code-point order with their position and count.
 
@@ -133,6 +154,14 @@ SELECT symbol, min(date) AS min_date, max(date) AS max_date, count(*) AS row_cou
 FROM minute_bars GROUP BY symbol
 """
 
+DAY_CATALOG_SQL = """
+SELECT symbol, CAST(date AS DATE) AS day, count(*) AS row_count,
+       CAST(coalesce(sum(count(*)) OVER (PARTITION BY symbol ORDER BY CAST(date AS DATE) NULLS LAST
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS rows_before,
+       min(date) AS min_date, max(date) AS max_date, min(low) AS min_price, max(high) AS max_price
+FROM minute_bars GROUP BY symbol, CAST(date AS DATE)
+"""
+
 LIST_SYMBOLS_SQL = """
 SELECT row_number() OVER (ORDER BY symbol) AS pos, symbol, count(*) OVER () AS count
 FROM (SELECT DISTINCT symbol FROM minute_bars)

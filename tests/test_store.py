@@ -1,9 +1,11 @@
 import datetime as dt
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.operators import paging, stats
 from barlake.plans import store_jobs
 from barlake.schema import BAR_SCHEMA, StoreUnavailable
 from barlake.sources.store import bar_rows, current_folder, partition_scan, read_store
@@ -85,10 +87,6 @@ def test_readers_keep_the_store_they_began_on(spark, odd_bars, tmp_path):
 
 
 def test_bounded_lookups_on_a_written_store_push_day_bounds(spark, data_dir, tmp_path):
-    import datetime as dt
-
-    from barlake.operators import paging, stats
-
     table = read_store(spark, f"{data_dir}/sf0.01/minute_bars.parquet")
     path = str(tmp_path / "bars")
     store_jobs.partitioned_write(table, path)
@@ -104,3 +102,26 @@ def test_bounded_lookups_on_a_written_store_push_day_bounds(spark, data_dir, tmp
         (stats.all_symbol_stats(store, start, end), stats.all_symbol_stats(table, start, end)),
     ]:
         assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_deep_pages_read_only_their_days(spark, data_dir, tmp_path):
+    root = str(tmp_path / "store")
+    layout = store_jobs.StoreLayout(root)
+    store_jobs.partitioned_write(read_store(spark, f"{data_dir}/sf0.01/minute_bars.parquet"), layout.bars)
+    store_jobs.refresh_catalog(spark, layout)
+    store, days = read_store(spark, layout.bars), store_jobs.read_days(spark, layout)
+    total = store.where("symbol = 'QLX 100'").count()
+    assert days.where("symbol = 'QLX 100'").agg({"row_count": "sum"}).first()[0] == total
+    for offset, limit in [(0, 10), (total // 2, 700), (total - 5, 100), (total, 10)]:
+        page = paging.page_by_days(store, days, "qlx 100", limit, offset)
+        assert page.collect() == paging.stock_page(store, "qlx 100", limit=limit, offset=offset).collect()
+    plan = paging.page_by_days(store, days, "qlx 100", 10, total // 2)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(day," in plan
+
+
+def test_day_catalog_equals_its_sql(spark, data_dir):
+    path = f"{data_dir}/sf0.01/minute_bars.parquet"
+    found = stats.day_catalog(read_store(spark, path))
+    expected = duckdb.sql(stats.DAY_CATALOG_SQL.replace("FROM minute_bars", f"FROM '{path}'"))
+    assert sorted(map(tuple, found.select(*expected.columns).collect()), key=str) == sorted(expected.fetchall(), key=str)
+    assert sorted(stats.catalog_of_days(found).collect()) == sorted(stats.symbol_catalog(read_store(spark, path)).collect())
