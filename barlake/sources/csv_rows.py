@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from decimal import ROUND_HALF_UP, Context, Decimal
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -189,8 +190,7 @@ def bar_file_rows(spark: SparkSession, files: list[dict]) -> DataFrame:
 
 
 def _escaped(address: str) -> str:
-    from urllib.parse import unquote
-
+    """A file's address as a pattern that matches it alone."""
     plain = unquote(address)
     return "".join("\\" + c if c in "*?[]{}\\" else c for c in plain)
 
