@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barlake.llm import jaccard, mixing, neighbours, urls
@@ -88,7 +89,7 @@ def test_mix_meets_its_targets(spark, odd_docs):
             break
         full |= more
     taken, targets = collections.Counter(), {}
-    for r in mixing.with_copies(docs).selectExpr("row.source s", "size", "copies", "target").collect():
+    for r in mixing.ranked(*mixing.measured_mix(docs)).select(F.col("source").alias("s"), "size", mixing.copies(), "target").collect():
         taken[r.s] += r["size"] * r["copies"]
         targets[r.s] = r["target"]
         assert 0 <= r["copies"] <= 3
@@ -99,6 +100,24 @@ def test_mix_meets_its_targets(spark, odd_docs):
     assert first == again and mixing.mixed(odd_docs).columns == odd_docs.columns
 
 
+def test_documents_get_one_copy_more_as_often_as_their_chance_says(spark):
+    """Documents of equal length differ only in their draws, so their shares are those of one document over many draws."""
+    lengths = [1, 6, 25, 100, 700]
+    rows = [(i, "w " * lengths[i % 5], "a" if i < 9000 else "b") for i in range(12_000)]
+    found = mixing.ranked(*mixing.measured_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    groups = collections.defaultdict(list)
+    for r in found.select("source", "size", "missing", "chance", "certain", mixing.copies()).collect():
+        groups[r.source, r["size"]].append(r)
+    for source in "ab":
+        own = {size: group for (s, size), group in groups.items() if s == source}
+        chances = [own[size][0].chance for size in lengths]
+        words = sum(size * len(group) * group[0].chance for size, group in own.items())
+        assert chances == sorted(chances) and chances[0] < chances[-1] and math.isclose(words, own[1][0].missing)
+        for size, group in own.items():
+            share = sum(r.copies - r.certain for r in group) / len(group)
+            assert abs(share - group[0].chance) < 4 * math.sqrt(0.25 / len(group))
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     matrix = rng.normal(size=(300, 8)).round(3)
