@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.ordering import BAR_ORDER_SQL
 from barlake.functions.symbols import OUTER_WS_SQL_PATTERN, normalise_symbol_text
-from barlake.operators import charts, daily, documents, paging, quality, requests, stats
+from barlake.operators import charts, curation, daily, documents, paging, quality, requests, returns, stats, volatility
 from barlake.plans import ingest, store_jobs
 from barlake.schema import BAR_VALUES
 from barlake.sources import landing
@@ -178,6 +178,29 @@ def index_beta(spark, folder):
     return daily.index_beta(bars(spark, folder))
 
 
+def curated_bars(spark, folder):
+    """Write the bars fit for analysis and the faulty ones as two tables, then read the first."""
+    path = run_folder(spark, "curated-bars")
+    curation.write_curated(bar_rows(bars(spark, folder)), path)
+    return spark.read.parquet(f"{path}/bars").drop("of_symbol").select("symbol", *BAR_VALUES, "versions")
+
+
+def daily_volatility(spark, folder):
+    return volatility.daily_volatility(bars(spark, folder))
+
+
+def volatility_forecast(spark, folder):
+    return volatility.volatility_forecast(_written(daily_volatility(spark, folder), "daily-volatility"))
+
+
+def return_correlations(spark, folder):
+    return returns.return_correlations(_written(daily_bars(spark, folder), "daily-bars"))
+
+
+def crossover_backtest(spark, folder):
+    return returns.crossover_backtest(daily_bars(spark, folder))
+
+
 def chart_series(spark, folder):
     return charts.chart_series(bars(spark, folder))
 
@@ -291,7 +314,7 @@ def csv_scan(spark, folder):
 
 def csv_infer_scan(spark, folder):
     files, lines = _landing(spark, folder)
-    return ingest.csv_infer_scan(files, lines, first_delivery(files))
+    return ingest.csv_infer_scan(files, lines, first_delivery(files), run_folder(spark, "inferred-types"))
 
 
 def symbol_from_filename(spark, folder):

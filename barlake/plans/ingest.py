@@ -271,65 +271,69 @@ def delivery_changes(bars: DataFrame, files: DataFrame, lines: DataFrame, typed:
     )
 
 
-def csv_infer_scan(files: DataFrame, lines: DataFrame, delivery: str) -> DataFrame:
-    """Every source column of a delivery's bar files with a type inferred per file and column.
-
-    Each file keeps all its header columns, extras included. A column's type
-    is the narrowest that every non-empty cell of it in that file parses as:
-    bigint, then double, then timestamp_ntz, else string. One row per cell:
-    path, line_no, column (header name as written), position, inferred_type,
-    text, and the cell typed as value_long, value_double or value_time (only
-    the inferred one is filled).
+#: How a cell of each inferred type is read; the first type that all cells of a column in a file have is its type.
+INFERRED = {
+    "bigint": lambda cell: F.when(cell.rlike(r"^[+-]?\d+$"), cell.try_cast("bigint")),
+    "double": lambda cell: F.when(cell.rlike(DECIMAL_PATTERN), cell.try_cast("double")),
+    "timestamp_ntz": parse_time,
+    "string": lambda cell: cell,
+}
+
+
+def inferred_types(files: DataFrame, lines: DataFrame, delivery: str) -> DataFrame:
+    """Per bar file with a header: file_id, path, names of its columns, and `types`, the type of each that has a value.
+
+    Names are lower-cased; a column without one is called `_c` and its number, from 0.
     """
     headers, n_files = file_headers(files, lines, delivery)
-    first = lines.where(F.col("line_no") == 1).join(
-        _small(headers.select("file_id", "path"), n_files), "file_id"
-    )
-    names = first.select(
-        "file_id",
-        "path",
-        F.posexplode(F.transform(F.split(F.regexp_replace("text", "\r$", ""), ",", -1), strip_quotes)).alias("pos", "column"),
-    )
-    data = lines.where(F.col("line_no") >= 2).join(
-        _small(headers.select("file_id"), n_files), "file_id", "left_semi"
-    )
-    cells = data.select(
-        "file_id",
-        "line_no",
-        F.posexplode(F.transform(F.split(F.regexp_replace("text", "\r$", ""), ",", -1), strip_quotes)).alias("pos", "text"),
-    )
-    text = F.col("text")
-    nonempty = text != ""
-    is_long = text.rlike(r"^[+-]?\d+$") & text.try_cast("bigint").isNotNull()
-    is_double = text.rlike(DECIMAL_PATTERN)
-    is_time = parse_time(text).isNotNull()
-    kinds = cells.groupBy("file_id", "pos").agg(
-        F.bool_and(~nonempty | is_long).alias("all_long"),
-        F.bool_and(~nonempty | is_double).alias("all_double"),
-        F.bool_and(~nonempty | is_time).alias("all_time"),
-    )
-    inferred = kinds.select(
-        "file_id",
-        "pos",
-        F.when(F.col("all_long"), "bigint")
-        .when(F.col("all_double"), "double")
-        .when(F.col("all_time"), "timestamp_ntz")
-        .otherwise("string")
-        .alias("inferred_type"),
-    )
-    typed = cells.join(inferred, ["file_id", "pos"]).join(names, ["file_id", "pos"])
-    t = F.col("inferred_type")
-    return typed.select(
-        "path",
-        "line_no",
-        "column",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        "inferred_type",
-        "text",
-        F.when(t == "bigint", text.try_cast("bigint")).alias("value_long"),
-        F.when(t == "double", text.try_cast("double")).alias("value_double"),
-        F.when(t == "timestamp_ntz", parse_time(text)).alias("value_time"),
-    )
+    names = F.transform("header", lambda name, place: F.when(name == "", F.concat(F.lit("_c"), place)).otherwise(name))
+    headers = headers.where("header IS NOT NULL").select("file_id", "path", names.alias("names"))
+    lines, _ = lines_of(lines, bar_files(files, delivery))
+    rows = lines.where("line_no >= 2").join(_small(headers.select("file_id", "names"), n_files), "file_id")
+    split = F.split(F.regexp_replace("text", "\r$", ""), ",", -1)
+    cells = rows.select("file_id", "names", F.posexplode(split).alias("place", "cell"))
+    cells = cells.select("file_id", F.get("names", "place").alias("name"), F.nullif(strip_quotes("cell"), F.lit("")).alias("cell"))
+    fits = [F.bool_and(read(F.col("cell")).isNotNull()).alias(kind) for kind, read in INFERRED.items()]
+    columns = cells.where("name IS NOT NULL AND cell IS NOT NULL").groupBy("file_id", "name").agg(*fits)
+    kind = F.coalesce(*[F.when(F.col(kind), F.lit(kind)) for kind in INFERRED])
+    types = columns.groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("name", kind))).alias("types"))
+    return headers.join(types, "file_id", "left")
+
+
+def csv_infer_scan(files: DataFrame, lines: DataFrame, delivery: str, path: str) -> DataFrame:
+    """All data lines of a delivery's bar files with every source column, typed by each file's own content.
+
+    A column has the type that its files agree on. It is a double where some files hold
+    only whole numbers and others decimals, and a VARIANT with each file's own type where
+    they differ more. Empty cells are null, and a column without any value is a string.
+    Where a file repeats a name, the first column of that name counts.
+
+    Columns: file_path, line_no, types (of the file's columns), then the source columns by name.
+    A source column with the name of one of these three follows as `source_` and its name.
+    The types found are written to `path`, so that the lines are parsed once for them and once for the values.
+    """
+    inferred_types(files, lines, delivery).write.parquet(path)
+    found = lines.sparkSession.read.parquet(path)
+    each = found.select("types", F.explode("names").alias("name"))
+    kinds: dict[str, set[str]] = {}
+    for r in each.select("name", F.element_at("types", F.col("name")).alias("kind")).distinct().collect():
+        kinds.setdefault(r.name, set()).update({r.kind} - {None})
+    cells = F.transform(F.split(F.regexp_replace("text", "\r$", ""), ",", -1), lambda cell: F.nullif(strip_quotes(cell), F.lit("")))
+    lines, n_files = lines_of(lines, bar_files(files, delivery))
+    rows = lines.where("line_no >= 2").join(_small(found, n_files), "file_id")
+    rows = rows.select(F.col("path").alias("file_path"), "line_no", "types", "names", cells.alias("cells"))
+
+    def value(name: str):
+        cell = F.get("cells", F.array_position("names", F.lit(name)).cast("int") - 1)
+        if len(kinds[name]) < 2:
+            return INFERRED[min(kinds[name], default="string")](cell)
+        if kinds[name] == {"bigint", "double"}:
+            return INFERRED["double"](cell)
+        own = F.element_at("types", F.lit(name))
+        return F.coalesce(*[F.when(own == kind, INFERRED[kind](cell).cast("variant")) for kind in sorted(kinds[name])])
+
+    known = ("file_path", "line_no", "types")
+    return rows.select(*known, *[value(name).alias(f"source_{name}" if name in known else name) for name in sorted(kinds)])
 
 
 # SQL statements of what the ingest jobs return, over `minute_bars`,

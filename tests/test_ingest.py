@@ -161,24 +161,27 @@ def test_replay_resumes_without_reapplying(spark, land, tmp_path):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, store.collect()), key=str)
 
 
-def test_inferred_types_per_file_and_column(spark):
+def test_inferred_types_per_file_and_column(spark, tmp_path):
     files, lines = landing_tables(spark, {
-        f"{D1}/P_minute.csv": "date,open,high,low,close,volume,note\n"
-                              "2024-01-02 09:15:00,1,2.5,0.5,1.5,10,a\n"
-                              "2024-01-02T09:16:00,2,3,1,2,11,\n",
-        f"{D1}/Q_minute.csv": "date,open,high,low,close,volume\n02/01/2024,x,1,1,1,1.5\n",
+        f"{D1}/P_minute.csv": "date,open,high,low,close,volume,note,types,\n"
+                              "2024-01-02 09:15:00,1,2.5,0.5,1.5,10,a,,7\n"
+                              "2024-01-02T09:16:00,2,3,1,2,11,,,,surplus\n",
+        f"{D1}/Q_minute.csv": "date,open,high,low,close,Volume,open\n02/01/2024,x,1,1,1,1.5,3\n",
+        f"{D1}/R_minute.csv": "date,extra\n",
+        f"{D1}/S_minute.csv": "",
     })
-    cells = ingest.csv_infer_scan(files, lines, D1).collect()
-    kinds = {(r.path.split("/")[-1], r.column): r.inferred_type for r in cells}
-    assert kinds[("P_minute.csv", "date")] == "timestamp_ntz"
-    assert kinds[("P_minute.csv", "open")] == "bigint"
-    assert kinds[("P_minute.csv", "high")] == "double"
-    assert kinds[("P_minute.csv", "note")] == "string"
-    assert kinds[("Q_minute.csv", "date")] == "string" and kinds[("Q_minute.csv", "open")] == "string"
-    assert kinds[("Q_minute.csv", "volume")] == "double"
-    t = [r for r in cells if r.column == "date" and r.path.endswith("P_minute.csv") and r.line_no == 3][0]
-    assert t.value_time == dt.datetime(2024, 1, 2, 9, 16)
-    assert len(cells) == 2 * 7 + 6
+    found = ingest.csv_infer_scan(files, lines, D1, f"{tmp_path}/types")
+    assert dict(found.dtypes) == {
+        "file_path": "string", "line_no": "int", "types": "map<string,string>", "_c8": "bigint", "close": "double", "date": "variant",
+        "extra": "string", "high": "double", "low": "double", "note": "string", "open": "variant", "source_types": "string", "volume": "double",
+    }
+    rows = {(r.file_path.split("/")[-1], r.line_no): r for r in found.collect()}
+    assert len(rows) == 3
+    p, q = rows["P_minute.csv", 3], rows["Q_minute.csv", 2]
+    assert p.types == {"date": "timestamp_ntz", "open": "bigint", "high": "double", "low": "double", "close": "double", "volume": "bigint", "note": "string", "_c8": "bigint"}
+    assert q.types == {"date": "string", "open": "string", "high": "bigint", "low": "bigint", "close": "bigint", "volume": "double"}
+    assert (p.date.toPython(), p.open.toPython(), p.high, p.volume, p.note, p._c8) == (dt.datetime(2024, 1, 2, 9, 16), 2, 3.0, 11.0, None, None)
+    assert (q.date.toPython(), q.open.toPython(), q.volume, q.note) == ("02/01/2024", "x", 1.5, None)
 
 
 def test_delivery_without_bar_files_is_recorded_and_changes_nothing(spark, tmp_path):
@@ -218,8 +221,8 @@ def test_delivery_table_keeps_every_column_and_strict_union_needs_equal_ones(spa
     assert ingest.union_by_name(files, lines, D1).count() == 2
 
 
-def test_inferred_types_ignore_quotes(spark):
+def test_inferred_types_ignore_quotes(spark, tmp_path):
     text = '"date","open"\n"2024-01-09 09:15:00","1.5"\n'
     files, lines = landing_tables(spark, {f"{D1}/A_minute.csv": text})
-    found = {r.column: r.inferred_type for r in ingest.csv_infer_scan(files, lines, D1).collect()}
-    assert found == {"date": "timestamp_ntz", "open": "double"}
+    (row,) = ingest.csv_infer_scan(files, lines, D1, f"{tmp_path}/types").collect()
+    assert row.types == {"date": "timestamp_ntz", "open": "double"} and row.open == 1.5

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from barlake import jobs
-from barlake.operators import charts, daily, documents, paging, quality, requests, stats
+from barlake.operators import charts, curation, daily, documents, paging, quality, requests, returns, stats, volatility
 from barlake.plans import ingest
 from barlake.sources import landing
 
@@ -46,6 +46,10 @@ CASES = [
     ("daily_bars", jobs.daily_bars, daily.DAILY_BARS_SQL, {}),
     ("session_coverage", jobs.session_coverage, daily.SESSION_COVERAGE_SQL, {}),
     ("index_beta", jobs.index_beta, daily.INDEX_BETA_SQL, {}),
+    ("curated_bars", jobs.curated_bars, curation.CURATED_BARS_SQL, {}),
+    ("daily_volatility", jobs.daily_volatility, volatility.DAILY_VOLATILITY_SQL, {}),
+    ("return_correlations", jobs.return_correlations, returns.RETURN_CORRELATIONS_SQL, {}),
+    ("crossover_backtest", jobs.crossover_backtest, returns.CROSSOVER_BACKTEST_SQL, {}),
     ("delivery_changes", jobs.delivery_changes, ingest.DELIVERY_CHANGES_SQL, EVERY),
     ("csv_scan", jobs.csv_scan, landing.CSV_SCAN_SQL, {}),
     ("load_profile", jobs.load_profile, ingest.LOAD_PROFILE_SQL, {}),
