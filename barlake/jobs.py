@@ -259,24 +259,29 @@ def _requests(spark, folder):
     return table(spark, folder, "bar_requests")
 
 
+def _days(spark, folder):
+    """The day summaries of the bar table, written once and read by every step that counts or summarises."""
+    return _written(stats.day_summaries(bars(spark, folder)), "day-summaries")
+
+
 def _fetches(spark, folder):
     return table(spark, folder, "dashboard_fetches")
 
 
 def request_status(spark, folder):
-    return requests.request_status(bars(spark, folder), _requests(spark, folder))
+    return requests.request_status(_days(spark, folder), _requests(spark, folder))
 
 
 def request_pages(spark, folder):
-    return requests.request_pages(bars(spark, folder), _requests(spark, folder))
+    return requests.request_pages(bars(spark, folder), _days(spark, folder), _requests(spark, folder))
 
 
 def request_page_documents(spark, folder):
-    return requests.request_page_documents(bars(spark, folder), _requests(spark, folder))
+    return requests.request_page_documents(bars(spark, folder), _days(spark, folder), _requests(spark, folder))
 
 
 def request_stats(spark, folder):
-    return requests.request_stats(bars(spark, folder), _requests(spark, folder))
+    return requests.request_stats(_days(spark, folder), _requests(spark, folder))
 
 
 def request_validation(spark, folder):
@@ -289,15 +294,15 @@ def request_symbol_resolution(spark, folder):
 
 
 def fetch_pages(spark, folder):
-    return requests.fetch_pages(bars(spark, folder), _fetches(spark, folder))
+    return requests.fetch_pages(bars(spark, folder), _days(spark, folder), _fetches(spark, folder))
 
 
 def fetch_views(spark, folder):
-    return requests.fetch_views(bars(spark, folder), _fetches(spark, folder))
+    return requests.fetch_views(_days(spark, folder), _fetches(spark, folder))
 
 
 def fetch_charts(spark, folder):
-    return requests.fetch_charts(bars(spark, folder), _fetches(spark, folder))
+    return requests.fetch_charts(bars(spark, folder), _days(spark, folder), _fetches(spark, folder))
 
 
 def session_symbol_defaults(spark, folder):

@@ -37,20 +37,25 @@ NULL_DAY = dt.date(9999, 12, 31)
 
 
 @dataclass
-class RankIndex:
-    """Ranked distinct bars plus their per-day and per-symbol summaries.
+class DayIndex:
+    """Summaries of the bars, from which every lookup's ranks and statistics follow without the bars.
 
-    rows:    symbol, day_key, the six bar values, copies, rank_lo, rank_hi
     days:    symbol, day_key, n, n_midnight, day_before, min_date, max_date,
              min_low, max_high, mid_min_low, mid_max_high
     symbols: symbol, total, dated, min_date, max_date, min_low, max_high
     """
 
-    rows: DataFrame
     days: DataFrame
     symbols: DataFrame
 
 
+@dataclass
+class RankIndex(DayIndex):
+    """The summaries and the ranked distinct bars: symbol, day_key, the six bar values, copies, rank_lo, rank_hi."""
+
+    rows: DataFrame
+
+
 def _is_midnight(date_col: Column) -> Column:
     return date_col == date_col.cast("date").cast("timestamp_ntz")
 
@@ -87,8 +92,39 @@ def _number_undated(undated: DataFrame) -> DataFrame:
     )
 
 
-def build_rank_index(bars: DataFrame) -> RankIndex:
-    """Rank index of `bars` (columns symbol plus the six bar values)."""
+def day_index(summaries: DataFrame) -> DayIndex:
+    """The day index held in the day summaries of a store (`stats.day_summaries`)."""
+    days = summaries.select(
+        "symbol",
+        F.coalesce(F.col("day"), F.lit(NULL_DAY)).alias("day_key"),
+        F.col("row_count").alias("n"),
+        F.col("midnight_rows").alias("n_midnight"),
+        F.col("rows_before").alias("day_before"),
+        "min_date",
+        "max_date",
+        F.col("min_price").alias("min_low"),
+        F.col("max_price").alias("max_high"),
+        F.col("midnight_min_price").alias("mid_min_low"),
+        F.col("midnight_max_price").alias("mid_max_high"),
+    )
+    return DayIndex(days=days, symbols=_symbol_totals(days))
+
+
+def _symbol_totals(days: DataFrame) -> DataFrame:
+    return days.groupBy("symbol").agg(
+        F.sum("n").alias("total"),
+        F.coalesce(F.sum(F.when(F.col("day_key") != F.lit(NULL_DAY), F.col("n"))), F.lit(0)).alias(
+            "dated"
+        ),
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
+        F.min("min_low").alias("min_low"),
+        F.max("max_high").alias("max_high"),
+    )
+
+
+def build_rank_index(bars: DataFrame, summaries: DataFrame | None = None) -> RankIndex:
+    """Rank index of `bars` (columns symbol plus the six bar values); with their stored day summaries, days aren't counted again."""
     distinct = bars.groupBy("symbol", *BAR_VALUES).agg(F.count(F.lit(1)).alias("copies"))
     dated = distinct.where(F.col("date").isNotNull()).withColumn("day_key", F.col("date").cast("date"))
     in_day = Window.partitionBy("symbol", "day_key").orderBy(*bar_order()).rowsBetween(
@@ -96,6 +132,25 @@ def build_rank_index(bars: DataFrame) -> RankIndex:
     )
     numbered = dated.withColumn("through", F.sum("copies").over(in_day))
 
+    undated = distinct.where(F.col("date").isNull())
+    known = _count_days(numbered, undated) if summaries is None else day_index(summaries)
+    counted = numbered.select("symbol", "day_key", *BAR_VALUES, "copies", "through").unionByName(
+        _number_undated(undated)
+    )
+    rows = counted.join(known.days.select("symbol", "day_key", "day_before"), ["symbol", "day_key"])
+    rows = rows.select(
+        "symbol",
+        "day_key",
+        *BAR_VALUES,
+        "copies",
+        (F.col("day_before") + F.col("through") - F.col("copies") + 1).alias("rank_lo"),
+        (F.col("day_before") + F.col("through")).alias("rank_hi"),
+    )
+    return RankIndex(rows=rows, days=known.days, symbols=known.symbols)
+
+
+def _count_days(numbered: DataFrame, undated: DataFrame) -> DayIndex:
+    """The day index of distinct rows with and without a time."""
     midnight = _is_midnight(F.col("date"))
     day_stats = numbered.groupBy("symbol", "day_key").agg(
         F.sum("copies").alias("n"),
@@ -107,7 +162,6 @@ def build_rank_index(bars: DataFrame) -> RankIndex:
         F.min(F.when(midnight, F.col("low"))).alias("mid_min_low"),
         F.max(F.when(midnight, F.col("high"))).alias("mid_max_high"),
     )
-    undated = distinct.where(F.col("date").isNull())
     undated_stats = undated.groupBy("symbol").agg(
         F.lit(NULL_DAY).alias("day_key"),
         F.sum("copies").alias("n"),
@@ -124,31 +178,7 @@ def build_rank_index(bars: DataFrame) -> RankIndex:
         Window.unboundedPreceding, -1
     )
     days = days.withColumn("day_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-
-    counted = numbered.select("symbol", "day_key", *BAR_VALUES, "copies", "through").unionByName(
-        _number_undated(undated)
-    )
-    rows = counted.join(days.select("symbol", "day_key", "day_before"), ["symbol", "day_key"])
-    rows = rows.select(
-        "symbol",
-        "day_key",
-        *BAR_VALUES,
-        "copies",
-        (F.col("day_before") + F.col("through") - F.col("copies") + 1).alias("rank_lo"),
-        (F.col("day_before") + F.col("through")).alias("rank_hi"),
-    )
-
-    symbols = days.groupBy("symbol").agg(
-        F.sum("n").alias("total"),
-        F.coalesce(F.sum(F.when(F.col("day_key") != F.lit(NULL_DAY), F.col("n"))), F.lit(0)).alias(
-            "dated"
-        ),
-        F.min("min_date").alias("min_date"),
-        F.max("max_date").alias("max_date"),
-        F.min("min_low").alias("min_low"),
-        F.max("max_high").alias("max_high"),
-    )
-    return RankIndex(rows=rows, days=days, symbols=symbols)
+    return DayIndex(days=days, symbols=_symbol_totals(days))
 
 
 def expand_ranks(

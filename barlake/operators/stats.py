@@ -55,12 +55,27 @@ def symbol_catalog(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(*stat_columns())
 
 
+#: What a day catalog also keeps of the bars that start at 00:00: an end bound takes in these and no others of its day.
+MIDNIGHT_COLUMNS = ("midnight_rows", "midnight_min_price", "midnight_max_price")
+
+
 def day_catalog(bars: DataFrame) -> DataFrame:
     """The same for every stored symbol and calendar day, with the number of the symbol's rows on earlier days.
 
     Rows without a time form a day of their own, null, after all others.
     """
-    days = bars.groupBy("symbol", F.col("date").cast("date").alias("day")).agg(*stat_columns())
+    return day_summaries(bars).drop(*MIDNIGHT_COLUMNS)
+
+
+def day_summaries(bars: DataFrame) -> DataFrame:
+    """`day_catalog` with `MIDNIGHT_COLUMNS`: all that lookups with date bounds need to be counted and summarised."""
+    midnight = F.col("date") == F.col("date").cast("date").cast("timestamp_ntz")
+    days = bars.groupBy("symbol", F.col("date").cast("date").alias("day")).agg(
+        *stat_columns(),
+        F.count_if(midnight).alias("midnight_rows"),
+        F.min(F.when(midnight, F.col("low"))).alias("midnight_min_price"),
+        F.max(F.when(midnight, F.col("high"))).alias("midnight_max_price"),
+    )
     earlier = Window.partitionBy("symbol").orderBy(F.asc_nulls_last("day")).rowsBetween(Window.unboundedPreceding, -1)
     return days.withColumn("rows_before", F.coalesce(F.sum("row_count").over(earlier), F.lit(0)))
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.operators import intervals, paging, ranking, requests
+from barlake.operators import intervals, paging, ranking, requests, stats
 from barlake.schema import BAR_SCHEMA, BAR_VALUES
 
 ORDER = ["date", "open", "high", "low", "close", "volume"]
@@ -79,7 +79,7 @@ def test_blocked_pages_match_brute_force(spark, bars, monkeypatch):
     req_df = spark.createDataFrame(
         reqs, "request_id long, symbol string, endpoint string, start_date date, end_date date, "
               "page_limit int, page_offset int")
-    got = sorted(as_key(r) for r in requests.request_pages(df, req_df).collect())
+    got = sorted(as_key(r) for r in requests.request_pages(df, stats.day_summaries(df), req_df).collect())
 
     table = pd.DataFrame(rows, columns=[f.name for f in BAR_SCHEMA.fields])
     want = []
@@ -97,9 +97,10 @@ def test_blocked_pages_match_brute_force(spark, bars, monkeypatch):
     assert got == sorted(want)
 
 
-def test_interval_stats_match_brute_force(spark, bars):
+@pytest.mark.parametrize("stored", [False, True])
+def test_interval_stats_match_brute_force(spark, bars, stored):
     df, rows = bars
-    index = ranking.build_rank_index(df)
+    index = ranking.day_index(stats.day_summaries(df)) if stored else ranking.build_rank_index(df)
     days = [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 4), dt.date(2024, 1, 6)]
     lookups = [(i, s, a, b) for i, (s, a, b) in enumerate(
         (s, a, b) for s in ["HOT", "a", "zzz"] for a in days for b in days)]
