@@ -247,6 +247,9 @@ def delivery_changes(bars: DataFrame, files: DataFrame, lines: DataFrame, typed:
     Only symbols with a usable file in the delivery take part, as only theirs are
     replaced. A version is a distinct set of values at one minute; repeated rows
     and rows without a time do not count. `typed` is as in `file_outcomes`.
+
+    The symbols replaced, at most one for each file, go to the stored bars, so that
+    these are never gathered by symbol.
     """
     outcomes = file_outcomes(files, lines, None, typed)
     sides = [F.lit(side).cast("bigint") for side in (0, 1)]
@@ -254,7 +257,7 @@ def delivery_changes(bars: DataFrame, files: DataFrame, lines: DataFrame, typed:
         "delivery", "symbol", *BAR_VALUES, sides[0].alias("stored"), sides[1].alias("delivered")
     )
     replaced = outcomes.where(F.col("status") == "ok").select("delivery", "symbol").distinct()
-    stored = bars.join(replaced, "symbol").select(
+    stored = bars.join(_small(replaced), "symbol").select(
         "delivery", "symbol", *BAR_VALUES, sides[1].alias("stored"), sides[0].alias("delivered")
     )
     versions = delivered.union(stored).where(F.col("date").isNotNull()).groupBy("delivery", "symbol", *BAR_VALUES).agg(

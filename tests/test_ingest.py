@@ -9,7 +9,7 @@ from barlake.plans import ingest, store_jobs
 from barlake.schema import HeaderMismatch, NoUsableFiles
 from barlake.sources import landing
 from barlake.sources.store import bar_rows, read_store
-from landing_fixture import GOOD, landing_tables
+from landing_fixture import GOOD, landing_tables, ts
 
 D1 = "20240106-aa"
 D2 = "20240107-bb"
@@ -226,3 +226,12 @@ def test_inferred_types_ignore_quotes(spark, tmp_path):
     files, lines = landing_tables(spark, {f"{D1}/A_minute.csv": text})
     (row,) = ingest.csv_infer_scan(files, lines, D1, f"{tmp_path}/types").collect()
     assert row.types == {"date": "timestamp_ntz", "open": "double"} and row.open == 1.5
+
+
+def test_delivery_changes_leave_the_stored_bars_where_they_are(spark, small_bars):
+    files, lines = landing_tables(spark, {"20240106-aa/ALPHA_minute.csv": GOOD})
+    found = ingest.delivery_changes(small_bars, files, lines)
+    assert {(r.date, r.change) for r in found.collect()} == {
+        (ts("2024-01-03 00:00:00"), "removed"), (ts("2024-01-02 15:29:00"), "removed"), (ts("2024-01-04 09:15:00"), "removed")
+    }
+    assert "SortMergeJoin [symbol" not in found._jdf.queryExecution().executedPlan().toString()
