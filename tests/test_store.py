@@ -125,3 +125,13 @@ def test_day_catalog_equals_its_sql(spark, data_dir):
     expected = duckdb.sql(stats.DAY_CATALOG_SQL.replace("FROM minute_bars", f"FROM '{path}'"))
     assert sorted(map(tuple, found.select(*expected.columns).collect()), key=str) == sorted(expected.fetchall(), key=str)
     assert sorted(stats.catalog_of_days(found).collect()) == sorted(stats.symbol_catalog(read_store(spark, path)).collect())
+
+
+def test_bars_of_delivered_symbols_are_not_gathered_by_symbol(spark, odd_bars, tmp_path):
+    path = str(tmp_path / "bars")
+    store_jobs.partitioned_write(odd_bars, path)
+    delivered = spark.createDataFrame([("007",), ("A&B",)], "symbol string").distinct()
+    found = store_jobs.of_symbols(read_store(spark, path), delivered)
+    assert found.count() == 6 and {r.symbol for r in found.collect()} == {"007", "A&B"}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
