@@ -230,12 +230,14 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     return cut.mapInArrow(identify, "doc_id long, lang_pred string, score double, bits double")
 
 
-def most_bits(docs: DataFrame, samples: dict[str, bytes], texts: int = 4000) -> float:
-    """The bits per byte above which a text is in none of the languages, from about `texts` labelled ones."""
+def most_bits(docs: DataFrame, samples: dict[str, bytes]) -> float:
+    """The bits per byte above which a text is in none of the languages, from all labelled ones.
+
+    They are counted in steps of a ten-thousandth, so that few values are left of any number of texts.
+    """
     labelled = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") >= SHORT))
-    share = min(1.0, texts / max(labelled.count(), 1))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share * (1 << 30))
-    usual = identify_language(drawn, samples).agg(F.percentile("bits", F.lit(NEARLY_ALL))).first()[0]
+    steps = identify_language(labelled, samples).groupBy(F.round("bits", 4).alias("bits")).agg(F.count("bits").alias("texts"))
+    usual = steps.agg(F.percentile("bits", F.lit(NEARLY_ALL), F.col("texts"))).first()[0]
     return float("inf") if usual is None else MARGIN * usual
 
 

@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -155,3 +156,12 @@ def test_texts_in_other_languages_are_dropped(spark):
     samples = language.language_samples(docs)
     kept = language.without_unknown(docs, samples, language.most_bits(docs, samples))
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in rows}
+
+
+def test_the_limit_of_languages_comes_from_every_labelled_text(spark):
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abcdefgh ", range(1, 10), k=draw.randint(70, 90))) for _ in range(6000)]
+    docs = spark.createDataFrame([(k, t, "xx") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    samples = language.language_samples(docs)
+    bits = [r.bits for r in language.identify_language(docs, samples).collect()]
+    assert language.most_bits(docs, samples) / language.MARGIN == pytest.approx(np.percentile(bits, 99.5), abs=1e-4)
