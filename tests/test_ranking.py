@@ -151,3 +151,8 @@ def test_many_null_time_rows_are_ranked_across_partitions(spark):
     assert sorted(as_key([r.symbol, r.rank, *[r[c] for c in BAR_VALUES]]) for r in got) == sorted(
         as_key([s, k, *v]) for s, k, *v in want[["symbol", "rank", *ORDER]].itertuples(index=False)
     )
+
+
+def test_a_block_is_not_copied_for_every_few_pages(spark):
+    wanted = spark.range(500).selectExpr("'A' AS symbol", "0L AS block")
+    assert [r.shares for r in ranking.block_copies(wanted).collect()] == [1]
