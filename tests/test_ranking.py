@@ -153,6 +153,25 @@ def test_many_null_time_rows_are_ranked_across_partitions(spark):
     )
 
 
+def test_nested_pages_hold_the_rows_of_blocked_pages(spark, bars, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK", 4)
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 40)
+    index = ranking.build_rank_index(bars[0])
+    totals, draw = {r.symbol: r.total for r in index.symbols.collect()}, random.Random(5)
+    asked = []
+    for key in range(60):
+        symbol = draw.choice(sorted(totals))
+        low = draw.randint(1, totals[symbol])
+        asked.append((key, symbol, low, min(totals[symbol], low + draw.choice([-1, 0, 3, 4, 7, 8, 30, 10**6])), 1))
+    pages = spark.createDataFrame(asked, "id long, symbol string, page_lo long, page_hi long, step long")
+    expected = {}
+    for r in ranking.blocked_pages(index, pages, "id").orderBy("id", "rank").collect():
+        expected.setdefault(r["id"], []).append(tuple(r[c] for c in BAR_VALUES))
+    found = ranking.nested_pages(index, pages, "id").collect()
+    assert len(found) == len(expected)
+    assert {r["id"]: [*map(str, map(tuple, r.data))] for r in found} == {k: [*map(str, v)] for k, v in expected.items()}
+
+
 def test_a_block_is_not_copied_for_every_few_pages(spark):
     wanted = spark.range(500).selectExpr("'A' AS symbol", "0L AS block")
     assert [r.shares for r in ranking.block_copies(wanted).collect()] == [1]
