@@ -37,6 +37,8 @@ from barlake.llm.words import slices
 NEVER = np.iinfo(np.int64).max
 NONE = (NEVER, -1)
 SHORT = 100
+#: Characters of pieces that a worker process keeps encoded; its memory grows with them, its ids do not depend on them.
+KEPT = 2_000_000
 
 
 def byte_characters() -> list[str]:
@@ -196,7 +198,7 @@ class Bpe:
 
 def _table(text: str) -> tuple[PieceTable, pa.Array]:
     bpe = Bpe(text)
-    return PieceTable(bpe.encode_pieces, bpe.special), pa.array(bpe.names)
+    return PieceTable(bpe.encode_pieces, bpe.special, KEPT), pa.array(bpe.names)
 
 
 def encode(docs: DataFrame, vocabulary: str, decode: bool = False) -> DataFrame:

@@ -32,6 +32,17 @@ def test_pieces_give_the_ids_of_whole_texts(library):
             assert ids[begins[i] : begins[i + 1]].tolist() == encoded.ids, ascii(texts[i])
 
 
+def test_a_worker_stops_keeping_pieces_and_gives_the_same_ids(library):
+    with open(VOCABULARY, encoding="utf-8") as file:
+        table, _ = bpe._table(file.read())
+    for begin in range(0, 40_000, 10_000):
+        texts = ["the" * 30 + str(n) for n in range(begin, begin + 10_000)]
+        ids, begins = table.encode_texts(pa.array(texts))
+    assert len(table.places) == 30_000
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, begins[1:-1])] == expected
+
+
 @pytest.mark.parametrize("form", ["{}", "{}.", "a{}!", "{}a1"])
 def test_every_character_gives_the_ids_of_the_library(library, form):
     # All characters, and some of the many code points that have none.
