@@ -23,6 +23,7 @@ are left out, whatever their names.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,8 @@ SAMPLE_BYTES, SAMPLE_TEXTS = 40_000, 100
 PARTS = 64
 UNDETERMINED = "und"
 WINDOW = 512
+#: Bytes of text parsed at once; the parses take many times that in memory.
+SLICE = 1 << 20
 #: How fast a language's score falls with bits per byte above the best.
 SHARPNESS = 8.0
 #: A text is in none of the languages if it takes so many times the bits per byte of nearly all labelled texts.
@@ -84,36 +87,35 @@ def language_samples(docs: DataFrame, size: int = SAMPLE_BYTES, texts: int = SAM
 
 
 def suffix_automaton(symbols: bytes, width: int) -> np.ndarray:
-    """Transitions of the automaton that accepts every substring of `symbols`, one row of `width` for each state; -1: none."""
-    edges: list[dict[int, int]] = [{}]
-    link, length, last = [-1], [0], 0
+    """Transitions of the automaton that accepts every substring of `symbols`, one row of `width` for each state; -1: none.
+
+    They are entered into one flat array from the start: an object for each state would take many times the memory.
+    """
+    edges = array("i", [-1]) * (2 * max(len(symbols), 1) * width)
+    link, length, last = array("i", [-1]), array("i", [0]), 0
     for c in symbols:
-        state = len(edges)
-        edges.append({})
+        state = len(link)
         length.append(length[last] + 1)
         link.append(0)
         at = last
-        while at >= 0 and c not in edges[at]:
-            edges[at][c] = state
+        while at >= 0 and edges[at * width + c] < 0:
+            edges[at * width + c] = state
             at = link[at]
         if at >= 0:
-            to = edges[at][c]
+            to = edges[at * width + c]
             if length[to] == length[at] + 1:
                 link[state] = to
             else:
-                copy = len(edges)
-                edges.append(dict(edges[to]))
+                copy = len(link)
+                edges[copy * width : (copy + 1) * width] = edges[to * width : (to + 1) * width]
                 length.append(length[at] + 1)
                 link.append(link[to])
                 link[to] = link[state] = copy
-                while at >= 0 and edges[at].get(c) == to:
-                    edges[at][c] = copy
+                while at >= 0 and edges[at * width + c] == to:
+                    edges[at * width + c] = copy
                     at = link[at]
         last = state
-    table = np.full((len(edges), width), -1, np.int32)
-    for state, out in enumerate(edges):
-        table[state, list(out)] = list(out.values())
-    return table
+    return np.frombuffer(edges, np.int32, len(link) * width).reshape(-1, width)
 
 
 def parsers(samples: tuple[bytes, ...]) -> tuple[np.ndarray, int, list[tuple[np.ndarray, float]]]:
@@ -132,11 +134,14 @@ def parsers(samples: tuple[bytes, ...]) -> tuple[np.ndarray, int, list[tuple[np.
         states = suffix_automaton(classes[np.frombuffer(sample, np.uint8)].astype(np.uint8).tobytes(), width)
         # A symbol that the sample lacks is a phrase of its own, after which a state without ways on begins the next one.
         lost = len(states)
-        fresh = np.where(states[0] >= 0, states[0], lost) * width
-        table = np.where(np.vstack([states, np.full(width, -1)]) >= 0, np.vstack([states, states[:1]]) * width, fresh + END)
+        fresh = (np.where(states[0] >= 0, states[0], lost) * width).astype(np.int32)
+        table = np.empty((lost + 1, width), np.int32)
+        np.multiply(states, width, out=table[:-1])
+        table[-1] = -1
+        np.copyto(table, fresh + END, where=table < 0)
         table[0] = fresh
         table[:, -1] = np.arange(len(table)) * width
-        tables.append((table.ravel().astype(np.int32), float(np.log2(max(len(sample), 2)))))
+        tables.append((table.ravel(), float(np.log2(max(len(sample), 2)))))
     return classes, width, tables
 
 
@@ -216,7 +221,7 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     names, texts = sorted(samples), tuple(samples[k] for k in sorted(samples))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             known = np.asarray(batch.column("text").is_valid()) & bool(names)
             bits = bits_per_byte(batch.column("text"), texts) if names else np.zeros((len(batch), 1))
             lowest = bits.min(axis=1)
@@ -247,7 +252,7 @@ def without_unknown(docs: DataFrame, samples: dict[str, bytes], limit: float) ->
 
     @F.arrow_udf("boolean")
     def known(column: pa.Array) -> pa.Array:
-        parts = slices(iter([pa.record_batch([column], ["text"])]))
+        parts = slices(iter([pa.record_batch([column], ["text"])]), size=SLICE)
         return pa.concat_arrays([pa.array(bits_per_byte(p.column("text"), texts).min(axis=1) <= limit) for p in parts])
 
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))

@@ -33,6 +33,8 @@ from barlake.llm.words import byte_kinds, mix, slices, utf8, words_of
 SAMPLE, MAX_CHARS = 20_000, 1_000_000
 THRESHOLD = 0.3
 BINS, PAIRS = 32, 10
+#: Bytes of text measured at once; the numbers for its words take many times that in memory.
+SLICE = 1 << 20
 ROUNDS, PAIR_ROUNDS, RATE, CALM = 60, 40, 0.15, 5.0
 
 #: Kinds of bytes whose share of a text is measured.
@@ -178,7 +180,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, max_ch
     """Fit the model to labels (doc_id, quality) of documents (doc_id, text)."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             values = measures_of(batch.column("text"))
             yield pa.record_batch([pa.array([*values]), batch.column("label"), batch.column("weight")], ["values", "label", "weight"])
 
@@ -193,7 +195,7 @@ def score_quality(docs: DataFrame, model: Additive) -> DataFrame:
     spread = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             scores = score_measures(spread.value, measures_of(batch.column("text")))
             yield pa.record_batch([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
@@ -205,7 +207,7 @@ def without_poor(docs: DataFrame, model: Additive, threshold: float = THRESHOLD)
 
     @F.arrow_udf("boolean")
     def good(column: pa.Array) -> pa.Array:
-        parts = slices(iter([pa.record_batch([column], ["text"])]))
+        parts = slices(iter([pa.record_batch([column], ["text"])]), size=SLICE)
         return pa.concat_arrays([pa.array(score_measures(model, measures_of(p.column("text"))) >= threshold) for p in parts])
 
     return docs.where(good("text"))

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,3 +195,18 @@ def test_stages_keep_columns_and_take_odd_and_empty_tables(spark, odd_docs, tmp_
             else:
                 assert found.columns == docs.columns
             assert found.count() <= 3 * docs.count()
+
+
+def test_pipeline_hands_texts_to_workers_in_small_batches(spark, tmp_path, monkeypatch):
+    spark.range(0, 40, 1, 1).select("id", F.repeat(F.lit("text "), 100_000).alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["bytes"])
+
+    stage = corpus_pipeline.in_small_batches(lambda spark, docs, sf_dir: docs.mapInArrow(sizes, "bytes long"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", stage)])
+    before = spark.conf.get(corpus_pipeline.BATCH_LIMIT)
+    found = [r["bytes"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(found) > 20_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(corpus_pipeline.BATCH_LIMIT) == before

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,16 @@ def test_automaton_accepts_exactly_the_substrings():
             assert (state >= 0) == (word in parts)
 
 
+def test_language_tables_take_little_memory_while_they_are_built():
+    rng = random.Random(9)
+    sample = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000)).encode()
+    tracemalloc.start()
+    _, _, [(table, _)] = language.parsers((sample,))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3.5 * table.nbytes
+
+
 def test_learning_without_rows(spark, odd_docs):
     nothing = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     n = odd_docs.count()
